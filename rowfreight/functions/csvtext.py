@@ -29,28 +29,49 @@ def char_regex(ch: Column) -> Column:
     return F.concat(F.lit("\\x{"), F.conv(F.ascii(ch).cast("string"), 10, 16), F.lit("}"))
 
 
-class Dialect:
-    """Regular expressions for one delimiter/quote pair, as columns."""
-
-    def __init__(self, delim: Column, quote: Column):
-        self.delim = delim
-        self.quote = quote
-        d = char_regex(delim)
-        q = char_regex(quote)
-        quoted_body = F.concat(F.lit("(?:"), q, q, F.lit("|[^"), q, F.lit("])*+"))
-        # One field, quoted (possibly unterminated, possibly with a tail) or plain.
-        field = F.concat(
-            q, quoted_body, F.lit("(?:"), q, F.lit("[^"), d, F.lit("]*)?|[^"), d, F.lit("]*")
-        )
+PATTERN_COLUMNS = ["fields_re", "open_re", "inside_re", "close_re", "unquote_re"]
+
+
+def dialect_patterns(delim: Column, quote: Column) -> list[Column]:
+    """The regular expressions of one delimiter/quote pair, as named columns.
+
+    They are computed once per job on the small settings table and joined to
+    the data, so row expressions refer to them by name.
+    """
+    d = char_regex(delim)
+    q = char_regex(quote)
+    quoted_body = F.concat(F.lit("(?:"), q, q, F.lit("|[^"), q, F.lit("])*+"))
+    # One field, quoted (possibly unterminated, possibly with a tail) or plain.
+    field = F.concat(
+        q, quoted_body, F.lit("(?:"), q, F.lit("[^"), d, F.lit("]*)?|[^"), d, F.lit("]*")
+    )
+    return [
         # Applied to delimiter + text: one match per field, never an empty match.
-        self.fields_re = F.concat(d, F.lit("("), field, F.lit(")"))
+        F.concat(d, F.lit("("), field, F.lit(")")).alias("fields_re"),
         # A field that opens a quote and never closes it.
-        self.open_re = F.concat(F.lit("^"), q, quoted_body, F.lit("\\z"))
+        F.concat(F.lit("^"), q, quoted_body, F.lit("\\z")).alias("open_re"),
         # Text that continues an open quoted field to the end of the line.
-        self.inside_re = F.concat(F.lit("^"), quoted_body, F.lit("\\z"))
+        F.concat(F.lit("^"), quoted_body, F.lit("\\z")).alias("inside_re"),
         # The part of a line that closes an open quoted field, with its tail.
-        self.close_re = F.concat(F.lit("^"), quoted_body, q, F.lit("[^"), d, F.lit("]*"))
-        self.unquote_re = F.concat(F.lit("(?s)^"), q, F.lit("("), quoted_body, F.lit(")(?:"), q, F.lit("(.*))?"))
+        F.concat(F.lit("^"), quoted_body, q, F.lit("[^"), d, F.lit("]*")).alias("close_re"),
+        F.concat(
+            F.lit("(?s)^"), q, F.lit("("), quoted_body, F.lit(")(?:"), q, F.lit("(.*))?")
+        ).alias("unquote_re"),
+    ]
+
+
+class Dialect:
+    """Row expressions over the ``delim``/``quote`` columns and the pattern
+    columns of :func:`dialect_patterns`."""
+
+    def __init__(self, delim: str = "delim", quote: str = "quote"):
+        self.delim = F.col(delim)
+        self.quote = F.col(quote)
+        self.fields_re = F.col("fields_re")
+        self.open_re = F.col("open_re")
+        self.inside_re = F.col("inside_re")
+        self.close_re = F.col("close_re")
+        self.unquote_re = F.col("unquote_re")
 
     def raw_fields(self, text: Column) -> Column:
         """The raw (still quoted) fields of ``text`` as an array of strings."""
@@ -88,5 +109,9 @@ class Dialect:
 
 
 def rlike(col: Column, pattern: Column) -> Column:
-    """``col RLIKE pattern`` with a per-row pattern."""
-    return F.call_function("rlike", col, pattern)
+    """True when ``pattern`` (a per-row column) matches somewhere in ``col``.
+
+    Counted with ``regexp_count``, which keeps the last compiled pattern; the
+    patterns are constant per job, so each task compiles each one once.
+    """
+    return F.regexp_count(col, pattern) > 0

@@ -8,9 +8,9 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-# Config tables (jobs, field maps) are broadcast only below this many rows;
-# above it the join falls back to a shuffle join.
-CONFIG_BROADCAST_ROWS = 200_000
+# Config tables (jobs, field maps) are broadcast only below this estimated
+# size; above it the join falls back to a shuffle join.
+CONFIG_BROADCAST_BYTES = 64 << 20
 
 
 def checkpoint_dir(spark: SparkSession) -> str:
@@ -36,13 +36,31 @@ def scratch_path(spark: SparkSession, name: str) -> str:
     return f"{base}/{name}-{uuid.uuid4().hex}"
 
 
-def config_side(df: DataFrame, max_rows: int = CONFIG_BROADCAST_ROWS) -> DataFrame:
+def materialize(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` once as Parquet below the checkpoint folder and read it back.
+
+    This cuts the lineage of a multi-stage result that several later steps
+    read, so it is computed once; the folder is the shared one the cluster
+    names, so the table survives the loss of any executor.
+    """
+    path = scratch_path(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
+
+
+def estimated_bytes(df: DataFrame) -> int:
+    """The optimizer's size estimate of ``df`` (no job is run)."""
+    return int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+
+
+def config_side(df: DataFrame, max_bytes: int = CONFIG_BROADCAST_BYTES) -> DataFrame:
     """Mark a configuration table for broadcast after checking its size.
 
-    Config tables are small by nature, but that is checked, not assumed: a
-    table above ``max_rows`` is returned unmarked and joins by shuffle.
+    Config tables (jobs, field maps) are small by nature, but that is checked
+    against the optimizer's estimate, not assumed: above ``max_bytes`` the
+    table is returned unmarked and the join is planned as a shuffle join.
     """
-    if df.limit(max_rows + 1).count() <= max_rows:
+    if estimated_bytes(df) <= max_bytes:
         return F.broadcast(df)
     return df
 

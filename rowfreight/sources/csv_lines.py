@@ -26,8 +26,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from rowfreight.functions.csvtext import Dialect, first_char
-from rowfreight.session import config_side
+from rowfreight.functions.csvtext import PATTERN_COLUMNS, Dialect, dialect_patterns, first_char
+from rowfreight.session import config_side, materialize
 
 # Lines per chunk of a file in the first scan level.
 LINE_CHUNK = 1 << 20
@@ -48,14 +48,16 @@ class ParsedCsv:
 
 
 def csv_settings(jobs: DataFrame) -> DataFrame:
-    """Reader settings of the CSV jobs, with the documented defaults applied."""
-    return jobs.where(F.col("source_type") == "csv").select(
+    """Reader settings of the CSV jobs, with the documented defaults applied,
+    and the job's field patterns (see :func:`dialect_patterns`)."""
+    base = jobs.where(F.col("source_type") == "csv").select(
         "job_id",
         first_char(F.col("delimiter"), ",").alias("delim"),
         first_char(F.col("quote_char"), '"').alias("quote"),
         F.coalesce(F.col("has_header"), F.lit(True)).alias("has_header"),
         F.coalesce(F.col("skip_rows"), F.lit(0)).cast("long").alias("skip_rows"),
     )
+    return base.select("*", *dialect_patterns(F.col("delim"), F.col("quote")))
 
 
 def line_text(line: Column, line_no: Column) -> Column:
@@ -96,17 +98,28 @@ def _pick(state: Column, when0: Column, when1: Column) -> Column:
 
 
 def parse_csv_lines(
-    csv_lines: DataFrame, jobs: DataFrame, chunk_lines: int = LINE_CHUNK
+    csv_lines: DataFrame, jobs: DataFrame, chunk_lines: int = LINE_CHUNK, keep_lineage: bool = False
 ) -> ParsedCsv:
-    """Parse the landed lines of every CSV job into records (see module doc)."""
+    """Parse the landed lines of every CSV job into records (see module doc).
+
+    The line states and the records are each written once below the
+    checkpoint folder (unless ``keep_lineage``), since every CSV report and
+    job reads them.
+    """
     settings = csv_settings(jobs)
+    dialect = Dialect()
+    patterns = ["delim", "quote", *PATTERN_COLUMNS]
     lines = csv_lines.select("job_id", "file_path", "line_no", "line").join(
-        config_side(settings), "job_id"
+        config_side(settings.select("job_id", *patterns)), "job_id"
     )
-    lines = lines.withColumn("text", line_text(F.col("line"), F.col("line_no"))).withColumn(
-        "chunk", F.floor((F.col("line_no") - 1) / F.lit(chunk_lines)).cast("long")
+    lines = lines.select(
+        "job_id",
+        "file_path",
+        "line_no",
+        *patterns,
+        line_text(F.col("line"), F.col("line_no")).alias("text"),
+        F.floor((F.col("line_no") - 1) / F.lit(chunk_lines)).cast("long").alias("chunk"),
     )
-    dialect = Dialect(F.col("delim"), F.col("quote"))
 
     w = Window.partitionBy("file_path", "chunk").orderBy("line_no")
     before = w.rowsBetween(Window.unboundedPreceding, -1)
@@ -122,20 +135,19 @@ def parse_csv_lines(
         "chunk",
         "line_no",
         "text",
-        "delim",
-        "quote",
         dialect.ends_open_from_start(F.col("text")).cast("int").alias("f0"),
         dialect.ends_open_from_inside(F.col("text")).cast("int").alias("f1"),
         (F.length("text") == 0).alias("blank"),
     )
     lines = _states_before(lines, before, "f0", "f1", "b0", "b1")
-    for s in ("0", "1"):
-        b = F.col("b" + s)
-        starts = (b == 0) & ~F.col("blank")
-        lines = lines.withColumn("a" + s, _pick(b, F.col("f0"), F.col("f1")))
-        lines = lines.withColumn("st" + s, starts)
-        lines = lines.withColumn("cnt" + s, F.sum(starts.cast("long")).over(upto))
-        lines = lines.withColumn("rs" + s, F.max(F.when(starts, F.col("line_no"))).over(upto))
+    starts = {s: (F.col("b" + s) == 0) & ~F.col("blank") for s in ("0", "1")}
+    lines = lines.select(
+        "*",
+        *[_pick(F.col("b" + s), F.col("f0"), F.col("f1")).alias("a" + s) for s in ("0", "1")],
+        *[starts[s].alias("st" + s) for s in ("0", "1")],
+        *[F.sum(starts[s].cast("long")).over(upto).alias("cnt" + s) for s in ("0", "1")],
+        *[F.max(F.when(starts[s], F.col("line_no"))).over(upto).alias("rs" + s) for s in ("0", "1")],
+    )
 
     # Second level: one row per chunk, composed per file.
     chunks = lines.groupBy("job_id", "file_path", "chunk").agg(
@@ -157,11 +169,13 @@ def parse_csv_lines(
     wc = Window.partitionBy("file_path").orderBy("chunk")
     before_c = wc.rowsBetween(Window.unboundedPreceding, -1)
     chunks = _states_before(chunks, before_c, "g0", "g1", "start_state", "_unused")
-    chunks = chunks.withColumn("act_cnt", _pick(F.col("start_state"), F.col("c0"), F.col("c1")))
-    chunks = chunks.withColumn("act_rs", _pick(F.col("start_state"), F.col("r0"), F.col("r1")))
-    chunks = chunks.withColumn(
-        "carried_cnt", F.coalesce(F.sum("act_cnt").over(before_c), F.lit(0))
-    ).withColumn("carried_rs", F.max("act_rs").over(before_c))
+    chunks = chunks.select(
+        "job_id",
+        "file_path",
+        "chunk",
+        "start_state",
+        _pick(F.col("start_state"), F.col("c0"), F.col("c1")).alias("act_cnt"),
+    ).withColumn("carried_cnt", F.coalesce(F.sum("act_cnt").over(before_c), F.lit(0)))
 
     states = lines.join(
         chunks.select("file_path", "chunk", "start_state", "carried_cnt"),
@@ -175,21 +189,22 @@ def parse_csv_lines(
         "chunk",
         "line_no",
         "text",
-        "delim",
-        "quote",
         sb.alias("state_before"),
         _pick(sb, F.col("f0"), F.col("f1")).alias("state_after"),
         _pick(sc, F.col("st0"), F.col("st1")).alias("is_start"),
         (F.col("carried_cnt") + _pick(sc, F.col("cnt0"), F.col("cnt1"))).alias("ord"),
-    )
+    ).where(F.col("is_start") | (F.col("state_before") == 1))
+    chunks = chunks.select("job_id", "file_path", "chunk", "act_cnt")
+    if not keep_lineage:
+        chunks = materialize(chunks, "csv-chunks")
+        states = materialize(states, "csv-line-states")
 
-    single = states.where(F.col("is_start") & (F.col("state_after") == 0)).select(
+    one_line = F.col("is_start") & (F.col("state_after") == 0)
+    single = states.where(one_line).select(
         "job_id", "file_path", "chunk", "ord", F.col("line_no").alias("start_line_no"), "text"
     )
     multi = (
-        states.where(
-            (F.col("state_before") == 1) | (F.col("is_start") & (F.col("state_after") == 1))
-        )
+        states.where(~one_line)
         .groupBy("job_id", "file_path", "ord")
         .agg(
             F.min("chunk").alias("chunk"),
@@ -211,41 +226,23 @@ def parse_csv_lines(
         .unionByName(multi.where(F.col("ord") == 1).select("file_path", "text"))
     )
     files = counts.join(first, "file_path", "left").join(config_side(settings), "job_id")
-    fd = Dialect(F.col("delim"), F.col("quote"))
-    first_cells = fd.cell_values(fd.raw_fields(F.col("text")))
+    first_cells = dialect.cell_values(dialect.raw_fields(F.col("text")))
     hh = F.col("has_header")
-    files = files.withColumn("width", F.size(first_cells))
-    files = files.withColumn(
-        "names",
+    files = files.select(
+        "*", F.when(F.col("text").isNotNull(), F.size(first_cells)).alias("width"), first_cells.alias("_cells")
+    )
+    names = (
         F.when(F.col("text").isNull(), F.lit(None))
-        .when(hh, first_cells)
+        .when(hh, F.col("_cells"))
         .otherwise(
             F.transform(
                 F.sequence(F.lit(0), F.col("width") - 1),
                 lambda i: F.concat(F.lit("col_"), i.cast("string")),
             )
-        ),
-    )
-    files = files.withColumn(
-        "width", F.when(F.col("text").isNull(), F.lit(None)).otherwise(F.col("width"))
-    )
-    files = files.withColumn("key_names", F.array_distinct("names")).withColumn(
-        "key_pos",
-        F.transform(
-            "key_names",
-            lambda n: (F.size("names") - F.array_position(F.reverse("names"), n) + 1).cast("int"),
-        ),
-    )
-    files = files.withColumn(
-        "n_data",
-        F.when(hh, F.greatest(F.col("n_records") - 1, F.lit(0))).otherwise(F.col("n_records")),
-    )
-    files = files.withColumn("skipped", F.least(F.col("skip_rows"), F.col("n_data")))
-    files = files.withColumn("kept", F.col("n_data") - F.col("skipped"))
-    wf = Window.partitionBy("job_id").orderBy("file_path").rowsBetween(
-        Window.unboundedPreceding, -1
+        )
     )
-    files = files.withColumn("index_base", F.coalesce(F.sum("kept").over(wf), F.lit(0)))
+    files = files.select("*", names.alias("names"))
+    n_data = F.when(hh, F.greatest(F.col("n_records") - 1, F.lit(0))).otherwise(F.col("n_records"))
     files = files.select(
         "job_id",
         "file_path",
@@ -253,46 +250,57 @@ def parse_csv_lines(
         "skip_rows",
         "width",
         "names",
-        "key_names",
-        "key_pos",
+        F.array_distinct("names").alias("key_names"),
+        F.transform(
+            F.array_distinct("names"),
+            lambda n: (F.size("names") - F.array_position(F.reverse("names"), n) + 1).cast("int"),
+        ).alias("key_pos"),
         "n_records",
-        "n_data",
-        "skipped",
-        "kept",
-        "index_base",
+        n_data.alias("n_data"),
+        F.least(F.col("skip_rows"), n_data).alias("skipped"),
     )
+    files = files.withColumn("kept", F.col("n_data") - F.col("skipped"))
+    wf = Window.partitionBy("job_id").orderBy("file_path").rowsBetween(
+        Window.unboundedPreceding, -1
+    )
+    files = files.withColumn("index_base", F.coalesce(F.sum("kept").over(wf), F.lit(0)))
+    if not keep_lineage:
+        files = materialize(files, "csv-files")
 
     ctx = chunks.select("file_path", "chunk").join(files.drop("job_id"), "file_path")
     recs = single.join(ctx, ["file_path", "chunk"]).unionByName(
         multi.join(ctx, ["file_path", "chunk"])
     )
-    recs = recs.join(config_side(settings.select("job_id", "delim", "quote")), "job_id")
-    rd = Dialect(F.col("delim"), F.col("quote"))
+    recs = recs.join(config_side(settings.select("job_id", *patterns)), "job_id")
     hh_int = F.col("has_header").cast("long")
-    recs = recs.withColumn("cells", rd.cell_values(rd.raw_fields(F.col("text"))))
-    recs = recs.withColumn("record_no", F.col("ord") - hh_int).where(F.col("record_no") >= 1)
+    recs = recs.select(
+        "*",
+        dialect.cell_values(dialect.raw_fields(F.col("text"))).alias("cells"),
+        (F.col("ord") - hh_int).alias("record_no"),
+    ).where(F.col("record_no") >= 1)
     found = F.size("cells")
     malformed = found != F.col("width")
     fields = F.map_from_arrays(
         F.col("key_names"),
         F.transform("key_pos", lambda i: F.nullif(F.element_at("cells", i), F.lit(""))),
     )
+    kept = F.col("record_no") > F.col("skip_rows")
     records = recs.select(
         "job_id",
         "file_path",
         "record_no",
         "start_line_no",
         (F.col("record_no") + hh_int).alias("source_line"),
-        (F.col("record_no") > F.col("skip_rows")).alias("kept"),
-        F.when(
-            F.col("record_no") > F.col("skip_rows"),
-            F.col("index_base") + F.col("record_no") - F.col("skip_rows") - 1,
-        ).alias("record_index"),
+        kept.alias("kept"),
+        F.when(kept, F.col("index_base") + F.col("record_no") - F.col("skip_rows") - 1).alias(
+            "record_index"
+        ),
         "cells",
         found.cast("int").alias("found"),
         F.col("width").cast("int").alias("expected"),
         malformed.alias("malformed"),
         F.when(~malformed, fields).alias("fields"),
-        "names",
     )
+    if not keep_lineage:
+        records = materialize(records, "csv-records")
     return ParsedCsv(settings=settings, records=records, files=files)
