@@ -16,40 +16,54 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def exclusive_prefix_sum(
+def exclusive_prefix_sums(
     df: DataFrame,
     part: Sequence[str],
     order: Sequence[str],
     buckets: Sequence[Column],
-    value: Column,
-    out: str,
+    values: dict[str, Column],
 ) -> DataFrame:
-    """Add ``out``: the sum of ``value`` over earlier rows of the same ``part``.
+    """Add, for each ``out: value``, the sum of ``value`` over earlier rows of ``part``.
 
     ``buckets`` must be non-decreasing along ``order`` within a partition
     (for example ``floor(record_index / 2**20)``); each bucket is summed by
-    one task, and only bucket totals cross buckets.
+    one task, and only bucket totals cross buckets. All values share the
+    same two passes.
     """
     names = [f"_bucket{i}" for i in range(len(buckets))]
+    tmp = {out: f"_v_{out}" for out in values}
     df = df.select("*", *[b.alias(n) for b, n in zip(buckets, names)])
-    df = df.withColumn("_value", value.cast("long"))
-    totals = df.groupBy(*part, *names).agg(F.sum("_value").alias("_bucket_sum"))
+    df = df.select("*", *[v.cast("long").alias(tmp[o]) for o, v in values.items()])
+    totals = df.groupBy(*part, *names).agg(*[F.sum(t).alias(t + "_sum") for t in tmp.values()])
     by_bucket = Window.partitionBy(*part).orderBy(*names).rowsBetween(
         Window.unboundedPreceding, -1
     )
     totals = totals.select(
         *part,
         *names,
-        F.coalesce(F.sum("_bucket_sum").over(by_bucket), F.lit(0)).alias("_bucket_base"),
+        *[F.coalesce(F.sum(t + "_sum").over(by_bucket), F.lit(0)).alias(t + "_base") for t in tmp.values()],
     )
     in_bucket = Window.partitionBy(*part, *names).orderBy(*order).rowsBetween(
         Window.unboundedPreceding, -1
     )
-    df = df.withColumn("_in_bucket", F.coalesce(F.sum("_value").over(in_bucket), F.lit(0)))
-    df = df.join(totals, [*part, *names])
-    return df.withColumn(out, F.col("_bucket_base") + F.col("_in_bucket")).drop(
-        *names, "_value", "_bucket_base", "_in_bucket"
+    df = df.select(
+        "*", *[F.coalesce(F.sum(t).over(in_bucket), F.lit(0)).alias(t + "_in") for t in tmp.values()]
     )
+    df = df.join(totals, [*part, *names])
+    df = df.select("*", *[(F.col(t + "_base") + F.col(t + "_in")).alias(o) for o, t in tmp.items()])
+    return df.drop(*names, *[c for t in tmp.values() for c in (t, t + "_base", t + "_in")])
+
+
+def exclusive_prefix_sum(
+    df: DataFrame,
+    part: Sequence[str],
+    order: Sequence[str],
+    buckets: Sequence[Column],
+    value: Column,
+    out: str,
+) -> DataFrame:
+    """One-value form of :func:`exclusive_prefix_sums`."""
+    return exclusive_prefix_sums(df, part, order, buckets, {out: value})
 
 
 def ordinal_in_order(
