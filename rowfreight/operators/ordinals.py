@@ -82,3 +82,29 @@ def ordinal_in_order(
         "_before",
     )
     return df.withColumn(out, F.when(flag, F.col("_before"))).drop("_before")
+
+
+def global_rank(df: DataFrame, order: Sequence[Column], out: str) -> DataFrame:
+    """Number all rows 1..n in ``order`` (which must be total) without one task.
+
+    The sort range-partitions the rows; each partition's size is counted (a
+    table of one row per partition), partitions are offset by the sizes of
+    the ones before them, and rows are numbered inside their partition.
+    """
+    ranked = df.orderBy(*order).select(
+        "*",
+        F.spark_partition_id().alias("_part"),
+        F.monotonically_increasing_id().alias("_seq"),
+    )
+    sizes = ranked.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
+    sizes = sizes.select(
+        "_part",
+        F.coalesce(
+            F.sum("_n").over(Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)
+        ).alias("_base"),
+    )
+    in_part = Window.partitionBy("_part").orderBy("_seq")
+    ranked = ranked.withColumn("_local", F.row_number().over(in_part))
+    return ranked.join(sizes, "_part").withColumn(out, (F.col("_base") + F.col("_local")).cast("long")).drop(
+        "_part", "_seq", "_base", "_local"
+    )
