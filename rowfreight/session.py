@@ -25,7 +25,7 @@ def checkpoint_dir(spark: SparkSession) -> str:
     if not configured:
         import tempfile
 
-        configured = tempfile.mkdtemp(prefix="rowfreight-ckpt-")
+        configured = "file://" + tempfile.mkdtemp(prefix="rowfreight-ckpt-")
         spark.sparkContext.setCheckpointDir(configured)
     return configured
 
@@ -76,3 +76,36 @@ def is_2xx(col):
 
 def env_flag(name: str) -> bool:
     return os.environ.get(name, "") not in ("", "0", "false")
+
+
+_SHIPPED: set[str] = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable by the executors' Python workers.
+
+    Stages that run Python on executors (sending, user hooks) need it. The
+    package is zipped once per application into the checkpoint folder and
+    added with ``addPyFile``; an installed package makes this a no-op.
+    """
+    import io
+    import zipfile
+    from pathlib import Path
+
+    from pyarrow import fs
+
+    app = spark.sparkContext.applicationId
+    if app in _SHIPPED:
+        return
+    root = Path(__file__).resolve().parent
+    buf = io.BytesIO()
+    with zipfile.ZipFile(buf, "w", zipfile.ZIP_DEFLATED) as z:
+        for f in sorted(root.rglob("*.py")):
+            z.write(f, f"{root.name}/{f.relative_to(root).as_posix()}")
+    target = scratch_path(spark, "pyfiles") + f"/{root.name}.zip"
+    filesystem, path = fs.FileSystem.from_uri(target)
+    filesystem.create_dir(path.rsplit("/", 1)[0], recursive=True)
+    with filesystem.open_output_stream(path) as out:
+        out.write(buf.getvalue())
+    spark.sparkContext.addPyFile(target)
+    _SHIPPED.add(app)

@@ -27,7 +27,10 @@ from rowfreight.session import config_side, is_2xx
 
 DEFAULT_PAGE_LIMIT = 100
 AUTO_KEYS = ["data", "results", "items"]
-_NO_VARIANT = F.lit(None).cast("variant")
+
+
+def _no_variant() -> Column:
+    return F.lit(None).cast("variant")
 
 
 def reply_outcome(status: Column, parsed: Column) -> Column:
@@ -80,10 +83,10 @@ def follow_path(doc: Column, path: Column) -> Column:
         entries = as_object(acc["v"])
         return (
             F.when(acc["err"].isNotNull(), acc)
-            .when(entries.isNull(), F.struct(_NO_VARIANT.alias("v"), F.lit("not_object").alias("err")))
+            .when(entries.isNull(), F.struct(_no_variant().alias("v"), F.lit("not_object").alias("err")))
             .when(
                 ~F.map_contains_key(entries, key),
-                F.struct(_NO_VARIANT.alias("v"), F.lit("missing_key").alias("err")),
+                F.struct(_no_variant().alias("v"), F.lit("missing_key").alias("err")),
             )
             .otherwise(
                 F.struct(
