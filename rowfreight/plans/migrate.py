@@ -322,3 +322,33 @@ def migrate_api_job(spark: SparkSession, folder: str) -> DataFrame:
     """REST migration from stored replies: follow chains, unwrap, map, batch."""
     df = api_job_records(Inputs(spark, folder))
     return df.select("job_id", "chain_id", "record_index", "outcome", "error", "batch_number")
+
+
+def nested_resolution(inp: Inputs) -> DataFrame:
+    """Dotted mapping sources resolved against REST records: literal key first, else the path."""
+    recs = R.indexed_chain_records(inp.pages).select("job_id", "record_index", "obj", "entries")
+    dotted = inp.field_maps.where(F.col("source_field").contains(".")).select(
+        "job_id", "source_field"
+    ).distinct()
+    df = recs.join(config_side(dotted), "job_id")
+    literal = F.map_contains_key(F.col("entries"), F.col("source_field"))
+    walked = R.follow_path(F.col("obj"), F.col("source_field"))
+    resolved = F.when(literal, F.lit("literal")).when(walked["err"].isNull(), F.lit("path")).otherwise(
+        F.lit("absent")
+    )
+    value = (
+        F.when(literal, F.try_element_at(F.col("entries"), F.col("source_field")))
+        .when(walked["err"].isNull(), walked["v"])
+    )
+    return df.select(
+        "job_id",
+        "record_index",
+        "source_field",
+        resolved.alias("resolved_by"),
+        M.VARIANT_FORM.to_text(value).alias("value"),
+    )
+
+
+def map_nested_fields(spark: SparkSession, folder: str) -> DataFrame:
+    """Dotted sources such as company.name: a literal key of that name wins, else the nested path."""
+    return nested_resolution(Inputs(spark, folder))
