@@ -145,7 +145,7 @@ def backlog(csv_lines: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("lines")
     )
     folder_date = F.try_to_date(
-        F.regexp_extract(F.col("file_path"), "(?:^|/)(\\d{4}-\\d{2}-\\d{2})(?:/|$)", 1), F.lit("yyyy-MM-dd")
+        F.regexp_extract(F.col("file_path"), "(?:^|/)(\\d{4}-\\d{2}-\\d{2})(?:/|$)", 1), "yyyy-MM-dd"
     )
     per_file = per_file.withColumn(
         "late", F.coalesce(F.datediff(F.col("day"), folder_date) > 1, F.lit(False))
