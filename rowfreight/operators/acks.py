@@ -100,7 +100,8 @@ def result_items(results: Column) -> Column:
 
 
 def error_items(errors: Column) -> Column:
-    """Per element of an errors array: ``index`` (non-negative integer, else 0), ``error``, ``id``."""
+    """Per element of an errors array: ``index`` (non-negative integer, else 0),
+    ``error`` (a string, else 'Unknown error') and ``id`` (only when a string)."""
 
     def one(e):
         entries = _entries(e)
@@ -109,11 +110,10 @@ def error_items(errors: Column) -> Column:
             is_integer_variant(idx) & (F.try_variant_get(idx, "$", "decimal(38,0)") >= 0),
             F.try_variant_get(idx, "$", "long"),
         )
-        id_v = F.try_element_at(entries, F.lit("id"))
         return F.struct(
             F.coalesce(index, F.lit(0)).cast("long").alias("index"),
             F.coalesce(_string_field(entries, "error"), F.lit(UNKNOWN_ERROR)).alias("error"),
-            F.when(variant_kind(id_v).isin("string", "number"), variant_text(id_v)).alias("id"),
+            _string_field(entries, "id").alias("id"),
         )
 
     return F.transform(errors, one)

@@ -34,7 +34,7 @@ def keyed_export(export: DataFrame, key: str = "external_id") -> DataFrame:
 
 def first_per_key(export: DataFrame, key: str = "external_id") -> DataFrame:
     """The export row with the lowest row_id per key, and the key's row count."""
-    cols = [c for c in export.columns if c != key]
+    cols = ["row_id", *VALUE_COLUMNS]
     return export.groupBy(key).agg(
         F.min_by(F.struct(*cols), "row_id").alias("r"), F.count(F.lit(1)).alias("copies")
     ).select(key, "r.*", "copies")
@@ -42,7 +42,7 @@ def first_per_key(export: DataFrame, key: str = "external_id") -> DataFrame:
 
 def last_per_key(export: DataFrame, key: str = "external_id") -> DataFrame:
     """The export row with the highest row_id per key."""
-    cols = [c for c in export.columns if c != key]
+    cols = ["row_id", *VALUE_COLUMNS]
     return export.groupBy(key).agg(F.max_by(F.struct(*cols), "row_id").alias("r")).select(key, "r.*")
 
 

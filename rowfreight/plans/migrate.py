@@ -54,7 +54,7 @@ class Inputs:
     @property
     def pages(self) -> DataFrame:
         if self._pages is None:
-            self._pages = R.chain_pages(self.table("api_pages"), self.jobs)
+            self._pages = R.stored_chain_pages(self.table("api_pages"), self.jobs)
         return self._pages
 
 

@@ -558,7 +558,6 @@ def audit_events_from_runs(runs: DataFrame, receipts: DataFrame, jobs: DataFrame
         fails,
         type=F.lit("record_failure"),
         timestamp=F.col("sent_at"),
-        batch_number=F.col("batch_number"),
         record_index=F.col("record_index"),
         error=F.col("error"),
     )

@@ -194,9 +194,7 @@ def parse_csv_lines(
         _pick(sc, F.col("st0"), F.col("st1")).alias("is_start"),
         (F.col("carried_cnt") + _pick(sc, F.col("cnt0"), F.col("cnt1"))).alias("ord"),
     ).where(F.col("is_start") | (F.col("state_before") == 1))
-    chunks = chunks.select("job_id", "file_path", "chunk", "act_cnt")
     if not keep_lineage:
-        chunks = materialize(chunks, "csv-chunks")
         states = materialize(states, "csv-line-states")
 
     one_line = F.col("is_start") & (F.col("state_after") == 0)
@@ -218,8 +216,12 @@ def parse_csv_lines(
         )
     )
 
-    # File table: record counts from the chunk table, header from record 1.
-    counts = chunks.groupBy("job_id", "file_path").agg(F.sum("act_cnt").alias("n_records"))
+    # File table: record counts (the last ordinal), header from record 1.
+    # Files with only blank lines have no state rows, so files are listed from the input.
+    listed = csv_lines.select("job_id", "file_path").distinct()
+    counts = listed.join(
+        states.groupBy("file_path").agg(F.max("ord").alias("n_records")), "file_path", "left"
+    ).select("job_id", "file_path", F.coalesce("n_records", F.lit(0)).alias("n_records"))
     first = (
         single.where(F.col("ord") == 1)
         .select("file_path", "text")
@@ -267,7 +269,7 @@ def parse_csv_lines(
     if not keep_lineage:
         files = materialize(files, "csv-files")
 
-    ctx = chunks.select("file_path", "chunk").join(files.drop("job_id"), "file_path")
+    ctx = states.select("file_path", "chunk").distinct().join(files.drop("job_id"), "file_path")
     recs = single.join(ctx, ["file_path", "chunk"]).unionByName(
         multi.join(ctx, ["file_path", "chunk"])
     )

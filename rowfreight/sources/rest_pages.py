@@ -23,7 +23,7 @@ from rowfreight.functions.values import (
     variant_text,
 )
 from rowfreight.operators.ordinals import exclusive_prefix_sum
-from rowfreight.session import config_side, is_2xx
+from rowfreight.session import config_side, is_2xx, materialize
 
 DEFAULT_PAGE_LIMIT = 100
 AUTO_KEYS = ["data", "results", "items"]
@@ -277,6 +277,13 @@ def chain_pages(api_pages: DataFrame, jobs: DataFrame) -> DataFrame:
     )
 
 
+def stored_chain_pages(api_pages: DataFrame, jobs: DataFrame) -> DataFrame:
+    """:func:`chain_pages` written once below the checkpoint folder, without
+    the raw bodies, since every chain report reads it several times."""
+    pages = chain_pages(api_pages, jobs).drop("body", "doc", "arr")
+    return materialize(pages, "chain-pages")
+
+
 def chain_status(pages: DataFrame) -> DataFrame:
     """One row per chain: where it ends, whether it failed and why."""
     first_stop = pages.groupBy("job_id", "chain_id").agg(
@@ -321,7 +328,7 @@ def rest_chain_summary(pages: DataFrame) -> DataFrame:
 
 
 def all_chain_pages(spark: SparkSession, folder: str) -> DataFrame:
-    return chain_pages(tables.read(spark, folder, "api_pages"), tables.read(spark, folder, "jobs"))
+    return stored_chain_pages(tables.read(spark, folder, "api_pages"), tables.read(spark, folder, "jobs"))
 
 
 def rest_chain_status(spark: SparkSession, folder: str) -> DataFrame:
