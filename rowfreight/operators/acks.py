@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from rowfreight.functions.values import is_integer_variant, variant_kind, variant_text
+from rowfreight.functions.values import is_integer_variant
 from rowfreight.session import is_2xx
 
 UNKNOWN_ERROR = "Unknown error"
@@ -76,44 +76,61 @@ def with_reply(receipts: DataFrame) -> DataFrame:
     )
 
 
-def _string_field(entries: Column, key: str) -> Column:
-    v = F.try_element_at(entries, F.lit(key))
-    return F.when(variant_kind(v) == "string", variant_text(v))
+def _at(e: Column, key: str) -> Column:
+    """The value under ``key`` of a variant object (null for non-objects)."""
+    return F.try_variant_get(e, f"$.{key}", "variant")
+
+
+def _string_at(e: Column, key: str) -> Column:
+    """The string under ``key``, or null when it is absent or not a string.
+
+    Element expressions run inside array lambdas, which are evaluated row by
+    row; they use direct path lookups on the small value, not conversions of
+    the whole element.
+    """
+    v = _at(e, key)
+    return F.when(F.schema_of_variant(v) == "STRING", F.try_variant_get(v, "$", "string"))
+
+
+def result_ok(e: Column) -> Column:
+    """A results element counts as success when its status is missing, not a string, or 'success'."""
+    status = _string_at(e, "status")
+    return status.isNull() | (status == "success")
 
 
 def result_items(results: Column) -> Column:
     """Per element of a results array: ``ok``, ``error`` and ``returned_id``."""
 
     def one(e, i):
-        entries = _entries(e)
-        status = _string_field(entries, "status")
-        ok = status.isNull() | (status == "success")
-        err = F.coalesce(_string_field(entries, "error"), F.lit(UNKNOWN_ERROR))
+        ok = result_ok(e)
         return F.struct(
             i.alias("position"),
             ok.alias("ok"),
-            F.when(~ok, err).alias("error"),
-            _string_field(entries, "id").alias("returned_id"),
+            F.when(~ok, F.coalesce(_string_at(e, "error"), F.lit(UNKNOWN_ERROR))).alias("error"),
+            _string_at(e, "id").alias("returned_id"),
         )
 
     return F.transform(results, one)
 
 
+def error_index(e: Column) -> Column:
+    """An errors element's ``index`` when a non-negative integer, else 0."""
+    v = _at(e, "index")
+    t = F.schema_of_variant(v)
+    integral = t.isin("BIGINT", "INT", "SMALLINT", "TINYINT") | t.rlike("^DECIMAL\\(\\d+,0\\)$")
+    n = F.try_variant_get(v, "$", "decimal(38,0)")
+    return F.when(integral & (n >= 0), n).otherwise(F.lit(0)).cast("long")
+
+
 def error_items(errors: Column) -> Column:
     """Per element of an errors array: ``index`` (non-negative integer, else 0),
     ``error`` (a string, else 'Unknown error') and ``id`` (only when a string)."""
 
     def one(e):
-        entries = _entries(e)
-        idx = F.try_element_at(entries, F.lit("index"))
-        index = F.when(
-            is_integer_variant(idx) & (F.try_variant_get(idx, "$", "decimal(38,0)") >= 0),
-            F.try_variant_get(idx, "$", "long"),
-        )
         return F.struct(
-            F.coalesce(index, F.lit(0)).cast("long").alias("index"),
-            F.coalesce(_string_field(entries, "error"), F.lit(UNKNOWN_ERROR)).alias("error"),
-            _string_field(entries, "id").alias("id"),
+            error_index(e).alias("index"),
+            F.coalesce(_string_at(e, "error"), F.lit(UNKNOWN_ERROR)).alias("error"),
+            _string_at(e, "id").alias("id"),
         )
 
     return F.transform(errors, one)
@@ -128,8 +145,8 @@ def with_counts(df: DataFrame) -> DataFrame:
     """Per receipt (after :func:`with_reply`): ``total``, ``success``, ``failed`` as the
     batch outcome of that attempt."""
     total = F.size("record_indexes")
-    res_ok = F.size(F.filter(result_items(F.col("results")), lambda x: x["ok"]))
-    res_bad = F.size(F.filter(result_items(F.col("results")), lambda x: ~x["ok"]))
+    res_ok = F.size(F.filter(F.col("results"), result_ok))
+    res_bad = F.size(F.col("results")) - res_ok
     ok = is_2xx(F.col("http_status"))
     fmt = F.col("ack_format")
     success = (

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from rowfreight import tables
 from rowfreight.operators import acks as A
 from rowfreight.operators.ordinals import exclusive_prefix_sums
-from rowfreight.session import config_side, is_2xx, utc_day
+from rowfreight.session import config_side, is_2xx, materialize, utc_day
 
 DEFAULT_MAX_ATTEMPTS = 3
 DEFAULT_SINCE = "2026-03-01 00:00:00"
@@ -92,6 +92,13 @@ def decided_batches(receipts: DataFrame) -> DataFrame:
     return A.with_counts(A.with_reply(A.deciding_attempts(receipts)))
 
 
+def stored_decided_batches(receipts: DataFrame) -> DataFrame:
+    """:func:`decided_batches` written once below the checkpoint folder, for
+    reports that read the batches in several branches (failures, running
+    totals, events); replies are then parsed once."""
+    return materialize(decided_batches(receipts).drop("reply_body"), "decided-batches")
+
+
 def batch_rows(decided: DataFrame) -> DataFrame:
     complete = (F.col("failed") == 0) & (F.col("success") == F.col("total"))
     rate = F.when(F.col("total") == 0, F.lit(100.0)).otherwise(
@@ -397,7 +404,7 @@ def replay_failed_records(spark: SparkSession, folder: str) -> DataFrame:
 
 def progress_rows(receipts: DataFrame) -> DataFrame:
     """Per batch in batch order: the checkpoint a run would have saved after it."""
-    decided = decided_batches(receipts)
+    decided = stored_decided_batches(receipts)
     with_ids = A.failures(decided).where(F.col("returned_id").isNotNull()).groupBy(
         "run_id", "batch_number"
     ).agg(F.count(F.lit(1)).alias("ids"))
@@ -535,7 +542,7 @@ def _event(df: DataFrame, **cols: Column) -> DataFrame:
 
 def audit_events_from_runs(runs: DataFrame, receipts: DataFrame, jobs: DataFrame) -> DataFrame:
     """The audit log a run should have written, as rows."""
-    decided = decided_batches(receipts)
+    decided = stored_decided_batches(receipts)
     starts = _event(
         runs.join(config_side(jobs.select("job_id", "source_type")), "job_id", "left"),
         type=F.lit("job_start"),
@@ -551,7 +558,7 @@ def audit_events_from_runs(runs: DataFrame, receipts: DataFrame, jobs: DataFrame
         success_count=F.col("success"),
         failure_count=F.col("failed"),
     )
-    fails = A.failures(A.with_reply(A.deciding_attempts(receipts))).join(
+    fails = A.failures(decided).join(
         decided.select("run_id", "batch_number", "sent_at"), ["run_id", "batch_number"]
     )
     fail_ev = _event(
