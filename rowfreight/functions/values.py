@@ -115,3 +115,17 @@ def is_big_int(v: Column) -> Column:
 def object_entries(v: Column) -> Column:
     """A variant object as ``map<string, variant>`` (null when not an object)."""
     return F.when(variant_kind(v) == "object", F.try_variant_get(v, "$", "map<string,variant>"))
+
+
+def strict_parse_json(text: Column) -> Column:
+    """Parse text that must be exactly one JSON value (white space around it allowed).
+
+    ``try_parse_json`` stops after the first value and ignores what follows,
+    so ``{"a": 1} junk`` would pass. Trailing text that escapes an array
+    wrapper must start with ``]``, which an object wrapper rejects, and text
+    that escapes an object wrapper must start with ``}``, which an array
+    wrapper rejects; requiring all three parses leaves only single values.
+    """
+    as_item = F.try_parse_json(F.concat(F.lit("["), text, F.lit("]")))
+    as_value = F.try_parse_json(F.concat(F.lit('{"v":'), text, F.lit("}")))
+    return F.when(as_item.isNotNull() & as_value.isNotNull(), F.try_parse_json(text))

@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from rowfreight.functions.values import is_integer_variant
+from rowfreight.functions.values import is_integer_variant, strict_parse_json
 from rowfreight.session import is_2xx
 
 UNKNOWN_ERROR = "Unknown error"
@@ -50,7 +50,7 @@ def _array(v: Column) -> Column:
 
 def with_reply(receipts: DataFrame) -> DataFrame:
     """Adds ``results`` and ``errors`` arrays, ``created`` and ``ack_format``."""
-    df = receipts.withColumn("_doc", F.try_parse_json(F.col("reply_body")))
+    df = receipts.withColumn("_doc", strict_parse_json(F.col("reply_body")))
     df = df.withColumn("_root", _entries(F.col("_doc")))
     df = df.select(
         "*",

@@ -17,6 +17,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from rowfreight.operators.skew import HOT_KEY_ROWS, salted_join
+
 VALUE_COLUMNS = ["full_name", "email", "department", "phone", "status"]
 MISSING_KEY = "Missing sync key"
 KEY_EXISTS = "Key exists in target"
@@ -69,7 +71,13 @@ def sync_update(export: DataFrame, target: DataFrame, key: str = "external_id")
     return target_rows(kept, key).unionByName(export_rows(winners, key))
 
 
-def export_actions(export: DataFrame, target: DataFrame, on_conflict: str, key: str = "external_id") -> DataFrame:
+def export_actions(
+    export: DataFrame,
+    target: DataFrame,
+    on_conflict: str,
+    key: str = "external_id",
+    hot_threshold: int = HOT_KEY_ROWS,
+) -> DataFrame:
     """What happens to every export row under ``on_conflict``: one row per export row.
 
     The first row of a key is found with a per-key ``min`` (a partial
@@ -80,10 +88,10 @@ def export_actions(export: DataFrame, target: DataFrame, on_conflict: str, key:
     keyed = keyed_export(export, key)
     firsts = keyed.groupBy(key).agg(F.min("row_id").alias("_first_row"))
     in_target = target.select(key).distinct().withColumn("_in_target", F.lit(True))
-    df = (
-        export.join(firsts, key, "left")
-        .join(in_target, key, "left")
-        .withColumn("_in_target", F.coalesce("_in_target", F.lit(False)))
+    per_key = firsts.join(in_target, key, "left")
+    # Placeholder keys can hold a large share of the export: split hot keys.
+    df = salted_join(export, per_key, [key], F.col("row_id"), "left", threshold=hot_threshold).withColumn(
+        "_in_target", F.coalesce("_in_target", F.lit(False))
     )
     missing = blank_key(F.col(key))
     first = F.col("row_id") == F.col("_first_row")

@@ -18,11 +18,13 @@ from pyspark.sql import functions as F
 from rowfreight import tables
 from rowfreight.functions.values import (
     is_big_int,
+    strict_parse_json,
     variant_is_empty,
     variant_kind,
     variant_text,
 )
 from rowfreight.operators.ordinals import exclusive_prefix_sum
+from rowfreight.operators.skew import salted_join
 from rowfreight.session import config_side, is_2xx, materialize
 
 DEFAULT_PAGE_LIMIT = 100
@@ -44,7 +46,7 @@ def reply_outcome(status: Column, parsed: Column) -> Column:
 
 def parse_pages(api_pages: DataFrame) -> DataFrame:
     """Pages with their parsed body (``doc``) and ``outcome``."""
-    doc = F.try_parse_json(F.col("body"))
+    doc = strict_parse_json(F.col("body"))
     return api_pages.withColumn("doc", doc).withColumn(
         "outcome", reply_outcome(F.col("http_status"), F.col("doc"))
     )
@@ -301,7 +303,9 @@ def chain_status(pages: DataFrame) -> DataFrame:
 
 def chain_pages_used(pages: DataFrame, status: DataFrame) -> DataFrame:
     """Pages each chain uses: first copies up to and including its end page."""
-    used = pages.join(status.select("chain_id", "end_seq", "reason"), "chain_id").where(
+    # One chain can hold a large share of all pages: its rows are split.
+    ends = status.select("chain_id", "end_seq", "reason")
+    used = salted_join(pages, ends, ["chain_id"], F.col("page_id"), "inner").where(
         F.col("used_copy") & (F.col("end_seq").isNull() | (F.col("request_seq") <= F.col("end_seq")))
     )
     return used

@@ -75,3 +75,10 @@ def test_changes_diff_and_quality(spark):
     assert diff == {"K1": ("only_export", 2), "K2": ("same", 2), "K3": ("different", 1), "K3 ": ("only_export", 1), "K9": ("only_target", 0)}
     q = S.key_quality(export).first()
     assert (q.rows, q.null_keys, q.blank_keys, q.distinct_keys, q.repeated_keys, q.fold_collisions, q.max_copies) == (8, 1, 1, 5, 2, 2, 2)
+
+
+def test_hot_keys_are_split_without_changing_results(spark):
+    export, target = _frames(spark)
+    plain = sorted((tuple(r) for r in S.export_actions(export, target, "error").collect()), key=repr)
+    salted = sorted((tuple(r) for r in S.export_actions(export, target, "error", hot_threshold=1).collect()), key=repr)
+    assert plain == salted

@@ -51,3 +51,15 @@ def test_double_text(spark):
     vals = [0.1, 123.456, 1e21, 1e20, 5e-324, -2.5e-5]
     df = spark.createDataFrame([(v,) for v in vals], "d double").select(double_text(F.col("d")).alias("t"))
     assert [r.t for r in df.collect()] == ["0.1", "123.456", "1e+21", "100000000000000000000", "4.9e-324", "-0.000025"]
+
+
+def test_strict_json_refuses_trailing_text(spark):
+    from rowfreight.functions.values import strict_parse_json
+
+    # Invented reply bodies: one value with and without trailing text.
+    cases = {'{"x": 1}': True, ' [1, 2] ': True, '"s"': True, "12": True, "{}\n": True,
+             '{"x": 1} junk': False, '{"x":1}{"y":2}': False, "[1,2] ]": False, "[1,2]}": False,
+             "1, 2": False, '1, "a": 2': False, "12 13": False, "": False, "<html>": False}
+    df = spark.createDataFrame([(k,) for k in cases], "b string")
+    got = {r.b: r.ok for r in df.select("b", strict_parse_json(F.col("b")).isNotNull().alias("ok")).collect()}
+    assert got == cases
