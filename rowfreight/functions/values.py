@@ -7,7 +7,7 @@ These helpers give a value's kind, its emptiness and its plain text form.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # 2**53: integers above it in magnitude do not survive a trip through a double.
@@ -117,6 +117,32 @@ def object_entries(v: Column) -> Column:
     return F.when(variant_kind(v) == "object", F.try_variant_get(v, "$", "map<string,variant>"))
 
 
+ALLOW_DUPLICATE_KEYS = "spark.sql.variant.allowDuplicateKeys"
+
+
+def with_json_parsed(df: DataFrame, text: Column, out: str, allow_duplicate_keys: bool = False) -> DataFrame:
+    """``df`` with ``out`` = :func:`strict_parse_json` of ``text``.
+
+    With ``allow_duplicate_keys`` a repeated key keeps its last value instead
+    of failing the parse. The parser reads that setting when the expression
+    is analysed, so it is set only while this projection is built and then
+    restored; the session is left as it was.
+    """
+    if not allow_duplicate_keys:
+        return df.withColumn(out, strict_parse_json(text))
+    spark = df.sparkSession
+    before = spark.conf.get(ALLOW_DUPLICATE_KEYS, None)
+    spark.conf.set(ALLOW_DUPLICATE_KEYS, "true")
+    try:
+        parsed = df.withColumn(out, strict_parse_json(text))
+    finally:
+        if before is None:
+            spark.conf.unset(ALLOW_DUPLICATE_KEYS)
+        else:
+            spark.conf.set(ALLOW_DUPLICATE_KEYS, before)
+    return parsed
+
+
 def strict_parse_json(text: Column) -> Column:
     """Parse text that must be exactly one JSON value (white space around it allowed).
 

@@ -77,9 +77,13 @@ def csv_mapped(inp: Inputs, include_malformed: bool = False) -> DataFrame:
 def rest_mapped(inp: Inputs) -> DataFrame:
     """Records of complete REST chains, indexed per job, mapped by their job."""
     recs = R.indexed_chain_records(inp.pages).select(
-        "job_id", "chain_id", "record_index", F.col("entries").alias("rec")
+        "job_id",
+        "chain_id",
+        "record_index",
+        F.col("entries").alias("rec"),
+        F.when(F.col("duplicate_keys"), F.lit(M.DUPLICATE_KEY)).alias("parse_error"),
     )
-    return M.apply_mapping(recs, inp.jobs, inp.field_maps, M.VARIANT_FORM)
+    return M.apply_mapping(recs, inp.jobs, inp.field_maps, M.VARIANT_FORM, pre_error="parse_error")
 
 
 def mapped_records(inp: Inputs) -> DataFrame:

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from rowfreight import tables
 from rowfreight.functions.values import (
     is_big_int,
-    strict_parse_json,
+    with_json_parsed,
     variant_is_empty,
     variant_kind,
     variant_text,
@@ -45,11 +45,16 @@ def reply_outcome(status: Column, parsed: Column) -> Column:
 
 
 def parse_pages(api_pages: DataFrame) -> DataFrame:
-    """Pages with their parsed body (``doc``) and ``outcome``."""
-    doc = strict_parse_json(F.col("body"))
-    return api_pages.withColumn("doc", doc).withColumn(
-        "outcome", reply_outcome(F.col("http_status"), F.col("doc"))
-    )
+    """Pages with their parsed body (``doc``), ``outcome`` and ``repeats_keys``.
+
+    A reply is valid JSON even when an object in it repeats a key; such a
+    reply is parsed with the last value of each repeated key winning, and
+    ``repeats_keys`` marks it so its objects can be checked one by one.
+    """
+    df = with_json_parsed(api_pages, F.col("body"), "_strict")
+    df = with_json_parsed(df, F.col("body"), "doc", allow_duplicate_keys=True)
+    df = df.withColumn("repeats_keys", F.col("_strict").isNull() & F.col("doc").isNotNull()).drop("_strict")
+    return df.withColumn("outcome", reply_outcome(F.col("http_status"), F.col("doc")))
 
 
 def rest_scan(spark: SparkSession, folder: str) -> DataFrame:
@@ -144,10 +149,30 @@ def unwrapped_pages(api_pages: DataFrame, jobs: DataFrame) -> DataFrame:
         ),
         F.when(ok, F.when(configured, F.col("response_path")).otherwise(auto_key)).alias("source_key"),
     )
-    elements = F.transform(
-        F.col("arr"),
-        lambda e, i: F.struct(i.alias("element_no"), e.alias("obj"), as_object(e).alias("entries")),
+    # JSON path of the record array, for reading an element's own text.
+    steps = F.when(F.col("response_path").isNotNull(), path_steps(F.col("response_path"))).otherwise(
+        F.when(F.col("source_key").isNotNull(), F.array(F.col("source_key"))).otherwise(
+            F.array().cast("array<string>")
+        )
+    )
+    array_path = F.concat(
+        F.lit("$"),
+        F.array_join(F.transform(steps, lambda k: F.concat(F.lit("['"), k, F.lit("']"))), ""),
     )
+
+    def element(e, i):
+        entries = as_object(e)
+        raw = F.call_function(
+            "get_json_object", F.col("body"), F.concat(array_path, F.lit("["), i.cast("string"), F.lit("]"))
+        )
+        written = F.size(F.from_json(raw, "map<string,string>"))
+        # Only replies that repeat a key somewhere pay for reading element text.
+        repeated = F.when(F.col("repeats_keys"), written > F.size(entries)).otherwise(F.lit(False))
+        return F.struct(
+            i.alias("element_no"), e.alias("obj"), entries.alias("entries"), repeated.alias("duplicate_keys")
+        )
+
+    elements = F.transform(F.col("arr"), element)
     pages = pages.withColumn("arr", F.when(F.col("unwrap_err").isNull(), F.col("_arr"))).drop("_arr")
     return pages.withColumn("objects", F.filter(elements, lambda x: x["entries"].isNotNull()))
 
@@ -165,6 +190,7 @@ def explode_objects(pages: DataFrame, *keep: str) -> DataFrame:
         "ordinal",
         F.col("o.obj").alias("obj"),
         F.col("o.entries").alias("entries"),
+        F.coalesce(F.col("o.duplicate_keys"), F.lit(False)).alias("duplicate_keys"),
     )
 
 
@@ -414,7 +440,7 @@ def json_records(pages: DataFrame) -> DataFrame:
             "null_keys"
         ),
         F.size(F.filter(F.map_values(entries), is_big_int)).cast("int").alias("big_ints"),
-        F.lit(False).alias("duplicate_keys"),
+        "duplicate_keys",
     )
 
 

@@ -88,3 +88,17 @@ def test_next_cursor_forms(spark):
     pages, jobs = _frames(spark)
     cp = R.chain_pages(pages, jobs).where(F.col("chain_id") == "c1")
     assert {r.request_seq: r.next_cursor for r in cp.collect()} == {1: "A", 2: "7", 3: None}
+
+
+def test_repeated_keys_keep_the_page_and_flag_the_object(spark):
+    jobs = spark.createDataFrame([("auto", "restapi", "none", None, None)], JOBS)
+    # Invented reply: the second object repeats a top-level key, the third a nested one.
+    body = '[{"id": 1}, {"id": 2, "email": "a@x", "email": "b@x"}, {"id": 3, "c": {"n": 1, "n": 2}}]'
+    pages = spark.createDataFrame([_page(1, "auto", "a1", 1, body)], PAGES)
+    up = R.unwrapped_pages(pages, jobs)
+    assert up.first().outcome == "ok"
+    recs = {r.element_no: (r.duplicate_keys, r.keys) for r in R.json_records(up).collect()}
+    assert recs == {0: (False, ["id"]), 1: (True, ["email", "id"]), 2: (False, ["c", "id"])}
+    vals = {(r.element_no, r.key_name): r.text for r in R.top_level_values(up).select(
+        "element_no", "key_name", R.variant_text(F.col("value")).alias("text")).collect()}
+    assert vals[(1, "email")] == "b@x"
