@@ -112,11 +112,6 @@ def is_big_int(v: Column) -> Column:
     return is_integer_variant(v) & (F.abs(big) > F.lit(EXACT_DOUBLE_LIMIT))
 
 
-def object_entries(v: Column) -> Column:
-    """A variant object as ``map<string, variant>`` (null when not an object)."""
-    return F.when(variant_kind(v) == "object", F.try_variant_get(v, "$", "map<string,variant>"))
-
-
 ALLOW_DUPLICATE_KEYS = "spark.sql.variant.allowDuplicateKeys"
 
 

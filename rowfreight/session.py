@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import os
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -74,10 +73,6 @@ def is_2xx(col):
     return col.between(200, 299)
 
 
-def env_flag(name: str) -> bool:
-    return os.environ.get(name, "") not in ("", "0", "false")
-
-
 _SHIPPED: set[str] = set()
 
 

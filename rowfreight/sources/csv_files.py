@@ -194,3 +194,44 @@ def encoding_report(csv_lines: DataFrame, jobs: DataFrame) -> DataFrame:
 def csv_encoding(spark: SparkSession, folder: str) -> DataFrame:
     """Declared character set per CSV file, and how many lines do not fit it."""
     return encoding_report(tables.read(spark, folder, "csv_lines"), tables.read(spark, folder, "jobs"))
+
+
+def read_landed_files(spark: SparkSession, path: str, charset: str = "UTF-8", job_id: str | None = None) -> DataFrame:
+    """Raw landed files decoded in ``charset`` into one row per physical line.
+
+    The result has the shape the CSV scan reads (job_id, file_path,
+    landed_at, line_no, line), so files in UTF-16 or a legacy set are decoded
+    before parsing. Lines are split on line feeds (a trailing carriage return
+    stays for the scan to drop). Each file is decoded by one task, since a
+    multi-byte encoding cannot be split at arbitrary offsets; files are
+    spread over tasks.
+    """
+    raw = (
+        spark.read.option("encoding", charset)
+        .option("multiLine", "true")
+        .option("lineSep", "\n")
+        .option("sep", "\u0001")
+        .option("quote", "\u0000")
+        .option("escape", "\u0000")
+        .option("header", "false")
+        .option("ignoreLeadingWhiteSpace", "false")
+        .option("ignoreTrailingWhiteSpace", "false")
+        .option("nullValue", "\u0002")
+        .option("emptyValue", "")
+        .schema("line string")
+        .csv(path)
+        .select(
+            F.coalesce(F.col("line"), F.lit("")).alias("line"),
+            F.col("_metadata.file_path").alias("file_path"),
+            F.col("_metadata.file_modification_time").alias("landed_at"),
+            F.monotonically_increasing_id().alias("_seq"),
+        )
+    )
+    order = Window.partitionBy("file_path").orderBy("_seq")
+    return raw.select(
+        F.lit(job_id).cast("string").alias("job_id"),
+        "file_path",
+        "landed_at",
+        F.row_number().over(order).cast("long").alias("line_no"),
+        "line",
+    )

@@ -129,3 +129,15 @@ def test_sample_tables_match_character_reading(spark, small):
         for no, cells, _ in recs:
             exp[(path, no)] = (cells, len(cells) != width)
     assert got == exp
+
+
+def test_utf16_file_decoded_then_scanned(spark, tmp_path):
+    from rowfreight.sources.csv_files import read_landed_files
+
+    # An invented export saved in UTF-16 with CRLF line ends and a quoted line feed.
+    text = 'Mã KH;Họ và tên\r\nKH1;"An\r\nBình"\r\n\r\nKH2;Chí\r\n'
+    (tmp_path / "export.csv").write_bytes(text.encode("utf-16"))
+    lines = read_landed_files(spark, str(tmp_path), "UTF-16", "j2")
+    jobs = spark.createDataFrame([("j2", "csv", ";", '"', True, 0)], JOB_COLS)
+    recs = parse_csv_lines(lines, jobs, keep_lineage=True).records.orderBy("record_no").collect()
+    assert [dict(r.fields) for r in recs] == [{"Mã KH": "KH1", "Họ và tên": "An\nBình"}, {"Mã KH": "KH2", "Họ và tên": "Chí"}]
