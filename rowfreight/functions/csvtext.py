@@ -29,7 +29,7 @@ def char_regex(ch: Column) -> Column:
     return F.concat(F.lit("\\x{"), F.conv(F.ascii(ch).cast("string"), 10, 16), F.lit("}"))
 
 
-PATTERN_COLUMNS = ["fields_re", "open_re", "inside_re", "close_re", "unquote_re"]
+PATTERN_COLUMNS = ["fields_re", "open_re", "inside_re", "close_re", "unquote_re", "split_re"]
 
 
 def dialect_patterns(delim: Column, quote: Column) -> list[Column]:
@@ -57,6 +57,9 @@ def dialect_patterns(delim: Column, quote: Column) -> list[Column]:
         F.concat(
             F.lit("(?s)^"), q, F.lit("("), quoted_body, F.lit(")(?:"), q, F.lit("(.*))?")
         ).alias("unquote_re"),
+        # The delimiter as a split pattern: escaped with a backslash unless it
+        # is a letter or digit (both forms take the JVM's no-regex split path).
+        F.when(delim.rlike("^[A-Za-z0-9]$"), delim).otherwise(F.concat(F.lit("\\"), delim)).alias("split_re"),
     ]
 
 
@@ -72,15 +75,24 @@ class Dialect:
         self.inside_re = F.col("inside_re")
         self.close_re = F.col("close_re")
         self.unquote_re = F.col("unquote_re")
+        self.split_re = F.col("split_re")
+
+    def has_quote(self, text: Column) -> Column:
+        return text.contains(self.quote)
 
     def raw_fields(self, text: Column) -> Column:
         """The raw (still quoted) fields of ``text`` as an array of strings."""
         return F.regexp_extract_all(F.concat(self.delim, text), self.fields_re, F.lit(1))
 
     def ends_open_from_start(self, line: Column) -> Column:
-        """True when a line read from a record start ends inside a quoted field."""
+        """True when a line read from a record start ends inside a quoted field.
+
+        A line without the quote character never opens one.
+        """
         last = F.element_at(self.raw_fields(line), -1)
-        return (F.length(line) > 0) & F.coalesce(rlike(last, self.open_re), F.lit(False))
+        return F.when(~self.has_quote(line), F.lit(False)).otherwise(
+            (F.length(line) > 0) & F.coalesce(rlike(last, self.open_re), F.lit(False))
+        )
 
     def ends_open_from_inside(self, line: Column) -> Column:
         """True when a line read from inside an open quoted field ends still inside one."""
@@ -88,8 +100,17 @@ class Dialect:
         last_rest = F.element_at(
             F.regexp_extract_all(rest, self.fields_re, F.lit(1)), -1
         )
-        return F.when(rlike(line, self.inside_re), F.lit(True)).otherwise(
-            (F.length(rest) > 0) & F.coalesce(rlike(last_rest, self.open_re), F.lit(False))
+        return (
+            F.when(~self.has_quote(line), F.lit(True))
+            .when(rlike(line, self.inside_re), F.lit(True))
+            .otherwise((F.length(rest) > 0) & F.coalesce(rlike(last_rest, self.open_re), F.lit(False)))
+        )
+
+    def cells(self, text: Column) -> Column:
+        """Unquoted cell texts of a record; a record without the quote
+        character is a plain split on the delimiter."""
+        return F.when(self.has_quote(text), self.cell_values(self.raw_fields(text))).otherwise(
+            F.call_function("split", text, self.split_re, F.lit(-1))
         )
 
     def cell_values(self, raw: Column) -> Column:

@@ -228,7 +228,7 @@ def parse_csv_lines(
         .unionByName(multi.where(F.col("ord") == 1).select("file_path", "text"))
     )
     files = counts.join(first, "file_path", "left").join(config_side(settings), "job_id")
-    first_cells = dialect.cell_values(dialect.raw_fields(F.col("text")))
+    first_cells = dialect.cells(F.col("text"))
     hh = F.col("has_header")
     files = files.select(
         "*", F.when(F.col("text").isNotNull(), F.size(first_cells)).alias("width"), first_cells.alias("_cells")
@@ -277,7 +277,7 @@ def parse_csv_lines(
     hh_int = F.col("has_header").cast("long")
     recs = recs.select(
         "*",
-        dialect.cell_values(dialect.raw_fields(F.col("text"))).alias("cells"),
+        dialect.cells(F.col("text")).alias("cells"),
         (F.col("ord") - hh_int).alias("record_no"),
     ).where(F.col("record_no") >= 1)
     found = F.size("cells")
