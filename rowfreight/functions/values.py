@@ -145,8 +145,10 @@ def strict_parse_json(text: Column) -> Column:
     so ``{"a": 1} junk`` would pass. Trailing text that escapes an array
     wrapper must start with ``]``, which an object wrapper rejects, and text
     that escapes an object wrapper must start with ``}``, which an array
-    wrapper rejects; requiring all three parses leaves only single values.
+    wrapper rejects; so the text is a single value exactly when both wrappers
+    are valid JSON. The wrappers are only checked with the streaming parser
+    (no value is built), and it accepts repeated keys.
     """
-    as_item = F.try_parse_json(F.concat(F.lit("["), text, F.lit("]")))
-    as_value = F.try_parse_json(F.concat(F.lit('{"v":'), text, F.lit("}")))
+    as_item = F.json_array_length(F.concat(F.lit("["), text, F.lit("]")))
+    as_value = F.json_object_keys(F.concat(F.lit('{"v":'), text, F.lit("}")))
     return F.when(as_item.isNotNull() & as_value.isNotNull(), F.try_parse_json(text))

@@ -104,7 +104,8 @@ def parse_csv_lines(
 
     The line states and the records are each written once below the
     checkpoint folder (unless ``keep_lineage``), since every CSV report and
-    job reads them.
+    job reads them; the per-file table is small and derived from the stored
+    line states when needed.
     """
     settings = csv_settings(jobs)
     dialect = Dialect()
@@ -266,8 +267,6 @@ def parse_csv_lines(
         Window.unboundedPreceding, -1
     )
     files = files.withColumn("index_base", F.coalesce(F.sum("kept").over(wf), F.lit(0)))
-    if not keep_lineage:
-        files = materialize(files, "csv-files")
 
     ctx = states.select("file_path", "chunk").distinct().join(files.drop("job_id"), "file_path")
     recs = single.join(ctx, ["file_path", "chunk"]).unionByName(

@@ -51,9 +51,9 @@ def parse_pages(api_pages: DataFrame) -> DataFrame:
     reply is parsed with the last value of each repeated key winning, and
     ``repeats_keys`` marks it so its objects can be checked one by one.
     """
-    df = with_json_parsed(api_pages, F.col("body"), "_strict")
-    df = with_json_parsed(df, F.col("body"), "doc", allow_duplicate_keys=True)
-    df = df.withColumn("repeats_keys", F.col("_strict").isNull() & F.col("doc").isNotNull()).drop("_strict")
+    df = with_json_parsed(api_pages, F.col("body"), "doc", allow_duplicate_keys=True)
+    # Built outside the lenient scope, this parse refuses repeated keys.
+    df = df.withColumn("repeats_keys", F.col("doc").isNotNull() & F.try_parse_json(F.col("body")).isNull())
     return df.withColumn("outcome", reply_outcome(F.col("http_status"), F.col("doc")))
 
 
