@@ -54,7 +54,18 @@ def _cursor(job, doc):
     return None
 
 
-def _expected(pages, jobs):
+def _id_text(obj):
+    v = obj.get("id")
+    if v is None or isinstance(v, bool):
+        return None if v is None else str(v).lower()
+    if isinstance(v, str):
+        return v
+    if isinstance(v, int):
+        return str(v)
+    return json.dumps(v, separators=(",", ":"), ensure_ascii=False) if isinstance(v, (list, dict)) else repr(v)
+
+
+def _expected(pages, jobs, records=None):
     by_chain = {}
     for p in pages:
         if p.job_id in jobs:
@@ -69,7 +80,7 @@ def _expected(pages, jobs):
         ordered = [firsts[k] for k in sorted(firsts)]
         if paging == "none":
             ordered = ordered[:1]
-        used, records, reason, seen = 0, 0, None, set()
+        used, records_n, reason, seen, taken = 0, 0, None, set(), []
         for p in ordered:
             used += 1
             if p.http_status is None or not 200 <= p.http_status <= 299:
@@ -94,14 +105,18 @@ def _expected(pages, jobs):
                 reason = "repeated_cursor"
                 break
             seen.add(nxt)
-            records += n
+            records_n += n
+            tag = {"offset": p.offset_param, "page": p.page_param, "cursor": p.cursor_param}.get(paging)
+            taken += [(paging, chain, p.request_seq, tag, i, _id_text(x)) for i, x in enumerate(arr) if isinstance(x, dict)]
             if paging in ("offset", "page") and n < limit:
                 break
             if paging == "cursor" and (n == 0 or nxt is None):
                 break
             if paging == "none":
                 break
-        out[chain] = ("failed" if reason else "complete", reason, used, 0 if reason else records, len(rows) - used)
+        out[chain] = ("failed" if reason else "complete", reason, used, 0 if reason else records_n, len(rows) - used)
+        if records is not None and not reason:
+            records.extend(taken)
     return out
 
 
@@ -115,3 +130,20 @@ def test_chain_status_matches_python(spark, data_root, scale):
     jobs = {j.job_id: j for j in spark.read.parquet(f"{folder}/jobs.parquet").collect() if j.source_type == "restapi"}
     pages = spark.read.parquet(f"{folder}/api_pages.parquet").collect()
     assert got == _expected(pages, jobs)
+
+
+@pytest.mark.parametrize("scale", ["sf0.1", "odd"])
+def test_paged_records_match_python(spark, data_root, scale):
+    folder = Path(data_root) / scale
+    if not folder.exists():
+        pytest.skip(f"{folder} is not there")
+    jobs = {j.job_id: j for j in spark.read.parquet(f"{folder}/jobs.parquet").collect() if j.source_type == "restapi"}
+    pages = spark.read.parquet(f"{folder}/api_pages.parquet").collect()
+    exp = []
+    _expected(pages, jobs, exp)
+    got = []
+    for paging, fn, tag in [("offset", R.rest_offset_pages, "source_offset"), ("page", R.rest_numbered_pages, "source_page"),
+                            ("cursor", R.rest_cursor_pages, "source_cursor")]:
+        got += [(paging, r.chain_id, r.request_seq, r[tag], r.element_no, r.id) for r in fn(spark, str(folder)).collect()]
+    exp = [e for e in exp if e[0] != "none"]
+    assert sorted(got, key=repr) == sorted(exp, key=repr)
