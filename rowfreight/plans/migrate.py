@@ -9,7 +9,7 @@ job's size. Rejects go to a dead-letter table partitioned by job.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rowfreight import tables
@@ -356,3 +356,35 @@ def nested_resolution(inp: Inputs) -> DataFrame:
 def map_nested_fields(spark: SparkSession, folder: str) -> DataFrame:
     """Dotted sources such as company.name: a literal key of that name wins, else the nested path."""
     return nested_resolution(Inputs(spark, folder))
+
+
+def reject_reason(error: Column) -> Column:
+    """The class of a reject message: malformed, missing_required, unmapped, duplicate_key or other."""
+    return (
+        F.when(error.startswith("Malformed row: "), F.lit("malformed"))
+        .when(error.startswith(M.MISSING_REQUIRED), F.lit("missing_required"))
+        .when(error.startswith(M.UNMAPPED_REJECT), F.lit("unmapped"))
+        .when(error == M.DUPLICATE_KEY, F.lit("duplicate_key"))
+        .otherwise(F.lit("other"))
+    )
+
+
+def reject_summary(records: DataFrame) -> DataFrame:
+    """Per job and reject class: rejects, the job's records, their share and the first index."""
+    per_job = records.groupBy("job_id").agg(F.count(F.lit(1)).alias("records"))
+    rejects = records.where(F.col("outcome") == "rejected").groupBy(
+        "job_id", reject_reason(F.col("error")).alias("reason")
+    ).agg(F.count(F.lit(1)).alias("rejects"), F.min("record_index").alias("first_record_index"))
+    return rejects.join(per_job, "job_id").select(
+        "job_id",
+        "reason",
+        "rejects",
+        "records",
+        (F.col("rejects") / F.col("records")).alias("share"),
+        "first_record_index",
+    )
+
+
+def reject_reasons(spark: SparkSession, folder: str) -> DataFrame:
+    """Why records of each CSV migration job were set aside, by class of reason."""
+    return reject_summary(csv_job_records(Inputs(spark, folder)))

@@ -68,3 +68,23 @@ def test_csv_migration_matches_python(spark, data_root, scale):
     settings = {r.job_id: r for r in csv_settings(inp.jobs).collect()}
     exp = _python_migration(inp.table("csv_lines").collect(), inp.jobs.collect(), inp.field_maps.collect(), settings)
     assert got == exp
+
+
+def test_reject_reasons_match_python(spark, small):
+    from rowfreight.plans.migrate import reject_reasons
+
+    inp = Inputs(spark, small)
+    settings = {r.job_id: r for r in csv_settings(inp.jobs).collect()}
+    rows = _python_migration(inp.table("csv_lines").collect(), inp.jobs.collect(), inp.field_maps.collect(), settings)
+    exp, totals = {}, {}
+    for (job, idx), (outcome, error, _) in rows.items():
+        totals[job] = totals.get(job, 0) + 1
+        if outcome != "rejected":
+            continue
+        reason = ("malformed" if error.startswith("Malformed row: ") else
+                  "missing_required" if error.startswith("Missing required field: ") else
+                  "unmapped" if error.startswith("Transformation failed: Unmapped source fields: ") else "other")
+        n, first = exp.get((job, reason), (0, idx))
+        exp[(job, reason)] = (n + 1, min(first, idx))
+    got = {(r.job_id, r.reason): (r.rejects, r.first_record_index, r.records) for r in reject_reasons(spark, small).collect()}
+    assert got == {k: (n, first, totals[k[0]]) for k, (n, first) in exp.items()}
