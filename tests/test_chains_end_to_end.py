@@ -147,3 +147,74 @@ def test_paged_records_match_python(spark, data_root, scale):
         got += [(paging, r.chain_id, r.request_seq, r[tag], r.element_no, r.id) for r in fn(spark, str(folder)).collect()]
     exp = [e for e in exp if e[0] != "none"]
     assert sorted(got, key=repr) == sorted(exp, key=repr)
+
+
+def _records_by_chain(pages, jobs):
+    """(chain -> list of (request_seq, element_no, object)) for complete chains, and failed chains."""
+    complete, failed = {}, {}
+    by_chain = {}
+    for p in pages:
+        if p.job_id in jobs:
+            by_chain.setdefault(p.chain_id, []).append(p)
+    status = _expected(pages, jobs)
+    for chain, rows in by_chain.items():
+        st = status[chain]
+        if st[0] == "failed":
+            failed[chain] = (rows[0].job_id, st[1])
+            continue
+        firsts = {}
+        for p in sorted(rows, key=lambda r: (r.request_seq, r.page_id)):
+            firsts.setdefault(p.request_seq, p)
+        used = [firsts[k] for k in sorted(firsts)][: st[2]]
+        job = jobs[rows[0].job_id]
+        recs = []
+        for p in used:
+            arr = _array(job, json.loads(p.body))
+            recs += [(p.request_seq, i, x) for i, x in enumerate(arr) if isinstance(x, dict)]
+        complete[chain] = (rows[0].job_id, recs)
+    return complete, failed
+
+
+@pytest.mark.parametrize("scale", ["sf0.1", "odd"])
+def test_api_migration_matches_python(spark, data_root, scale):
+    from rowfreight.plans.migrate import migrate_api_job
+
+    folder = Path(data_root) / scale
+    if not folder.exists():
+        pytest.skip(f"{folder} is not there")
+    all_jobs = {j.job_id: j for j in spark.read.parquet(f"{folder}/jobs.parquet").collect()}
+    jobs = {k: j for k, j in all_jobs.items() if j.source_type == "restapi"}
+    maps = {}
+    for m in spark.read.parquet(f"{folder}/field_maps.parquet").collect():
+        maps.setdefault(m.job_id, {})[m.position] = m
+    pages = spark.read.parquet(f"{folder}/api_pages.parquet").collect()
+    complete, failed = _records_by_chain(pages, jobs)
+    exp = []
+    for job_id, job in jobs.items():
+        entries = [maps[job_id][p] for p in sorted(maps.get(job_id, {}))]
+        bad_cursor = job.paging == "cursor" and not job.next_cursor_path
+        if not job.job_name.strip() or not entries or (job.batch_size is not None and job.batch_size < 1) or bad_cursor:
+            continue
+        size, policy = job.batch_size or 100, job.unmapped_fields or "ignore"
+        sources = {m.source_field for m in entries}
+        index, accepted = 0, 0
+        for chain in sorted(c for c, (j, _) in complete.items() if j == job_id):
+            for _, _, obj in complete[chain][1]:
+                error = None
+                unmapped = sorted(set(obj) - sources)
+                if policy == "error" and unmapped:
+                    error = "Transformation failed: Unmapped source fields: " + ", ".join(unmapped)
+                else:
+                    for m in entries:
+                        if m.required and m.default_value is None and m.source_field not in obj:
+                            error = "Missing required field: " + m.source_field
+                            break
+                if error is None:
+                    exp.append((job_id, chain, index, "batched", None, accepted // size + 1))
+                    accepted += 1
+                else:
+                    exp.append((job_id, chain, index, "rejected", error, None))
+                index += 1
+        exp += [(job_id, c, None, "source_failed", reason, None) for c, (j, reason) in failed.items() if j == job_id]
+    got = [tuple(r) for r in migrate_api_job(spark, str(folder)).collect()]
+    assert sorted(got, key=repr) == sorted(exp, key=repr)
