@@ -7,8 +7,8 @@ stay together to the end are equal byte for byte; no digest is involved.
 
 Only documents that share their length and head with another one go past the
 first split, so later splits move little text. Group sizes are counted with
-partial aggregates, and the joins that hand a group's number back to its rows
-may be split by Spark when a group is hot.
+partial aggregates and stored, so that the joins that hand a group's number
+back to its rows deal both sides anew and Spark can split a hot group.
 """
 
 from __future__ import annotations
@@ -38,6 +38,7 @@ def mark_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text")
         "d", F.octet_length(data).alias("size"), F.substring(data, 1, FIRST_BYTES).alias("digit")
     )
     shared = rows.groupBy("size", "digit").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
+    shared = materialize(shared, "shared-heads")
     stored = materialize(
         rows.join(shared, ["size", "digit"], "left").select(
             "d", "size", F.monotonically_increasing_id().alias("row"), F.col("n").isNotNull().alias("shared")
@@ -61,6 +62,7 @@ def mark_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text")
         groups = (
             state.groupBy(*keys).agg(F.count(F.lit(1)).alias("n"), F.min("row").alias("next")).where("n > 1")
         )
+        groups = materialize(groups, "radix-groups")
         at += width
         split = state.join(groups, keys).select(
             "row",
@@ -83,7 +85,7 @@ def mark_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text")
     groups = members.groupBy("group").agg(
         F.max(F.struct("id", "row")).alias("keep"), F.count(F.lit(1)).alias("group_size")
     )
-    marks = members.join(groups, "group").select("row", "keep", "group_size")
+    marks = members.join(materialize(groups, "copy-groups"), "group").select("row", "keep", "group_size")
     several = open_rows.join(marks, "row", "left").select(
         "d.*",
         F.when(F.col("keep").isNull(), F.col(f"d.{id_col}")).otherwise(F.col("keep.id")).alias("keep_id"),
