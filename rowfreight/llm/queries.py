@@ -11,10 +11,23 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rowfreight.llm import exact_dedup, mixing, packing, secret_scan, sharding, token_counts, token_files
+from rowfreight.llm import (
+    exact_dedup,
+    mixing,
+    nearest,
+    packing,
+    secret_scan,
+    sharding,
+    token_counts,
+    token_files,
+    toxicity,
+)
 from rowfreight.tables import read
 
 SOURCE_WEIGHTS = (5, 2, 1)
+# Junk text is told first; how junky a text looks then helps to judge insults.
+TOXIC_CHAIN = ("junk", "toxic")
+TOXIC_FROM = 0.4
 
 
 def tokenizer(name: str) -> str:
@@ -91,3 +104,23 @@ def document_secrets(spark: SparkSession, folder: str) -> DataFrame:
     return found.select("doc_id", count("assign"), count("access"), count("hex"), spans.alias("spans")).select(
         "doc_id", "n_assign", "n_access", "n_hex", F.sha2("spans", 256).alias("base_sha256"), "spans"
     )
+
+
+def vector_neighbours(spark: SparkSession, folder: str) -> DataFrame:
+    """The 20 nearest vectors by inner product of every twentieth vector."""
+    rows = read(spark, folder, "embeddings")
+    return nearest.nearest_neighbours(rows, rows.where("vec_id % 20 = 0"), k=20)
+
+
+def with_toxicity(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
+    """``docs`` with category probabilities and ``is_toxic``, by a chain trained on the folder's labels."""
+    labels = read(spark, folder, "labels").select("doc_id", (1 - F.col("quality")).alias("junk"), "toxic")
+    models = toxicity.train_chain(read(spark, folder, "documents"), labels, TOXIC_CHAIN)
+    scored = toxicity.score_documents(docs, models, TOXIC_CHAIN)
+    return scored.withColumn("is_toxic", F.col("p_toxic") >= TOXIC_FROM)
+
+
+def toxic_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document with its toxicity."""
+    docs = read(spark, folder, "documents").select("doc_id", "text")
+    return with_toxicity(spark, docs, folder).drop("text")
