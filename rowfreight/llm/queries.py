@@ -15,6 +15,7 @@ from rowfreight.llm import (
     exact_dedup,
     mixing,
     nearest,
+    ngram_join,
     packing,
     secret_scan,
     sharding,
@@ -124,3 +125,8 @@ def toxic_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Every document with its toxicity."""
     docs = read(spark, folder, "documents").select("doc_id", "text")
     return with_toxicity(spark, docs, folder).drop("text")
+
+
+def near_copies(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document with its group of near copies (0.75 of all five-word shingles in common)."""
+    return ngram_join.near_copies(read(spark, folder, "documents").select("doc_id", "text"))
