@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 
 from rowfreight.llm.tokens import encoder
 from rowfreight.operators.ordinals import exclusive_prefix_sums
-from rowfreight.session import config_side, scratch_path, ship_package
+from rowfreight.session import config_side, materialize, scratch_path, ship_package
 
 BLOCK = 512
 LANES = BLOCK // 64
@@ -50,7 +50,7 @@ def pack_ids(ids: np.ndarray, percentile: float = 0.9) -> bytes:
     away = grid - low[:, None]
     rank = min(BLOCK - 1, int(percentile * BLOCK))
     width = _bits(np.partition(away, rank, axis=1)[:, rank]) if n else np.zeros(0, np.uint8)
-    outlier = _bits(away) > width[:, None]
+    outlier = away >> width[:, None] > 0
     of_block, place = np.nonzero(outlier)
     before = np.searchsorted(of_block, np.arange(blocks))
     index = np.concatenate([[0], np.cumsum(width.astype(np.int64) * LANES)])
@@ -156,8 +156,8 @@ def write_token_files(
             return pa.record_batch([pa.array(c, k) for c, k in zip(columns, kinds)], names)
 
         for batch in batches:
-            for at in range(0, batch.num_rows, 512):
-                some = batch.slice(at, 512)
+            for at in range(0, batch.num_rows, 2048):
+                some = batch.slice(at, 2048)
                 held += [b + end for b in words.encode(some["text"].to_pylist())]
                 owners += some["doc_id"].to_pylist()
                 if sum(map(len, held)) >= 4 * segment_ids:
@@ -201,7 +201,8 @@ def read_documents(segments: DataFrame) -> DataFrame:
                 yield from (out.slice(i, 500) for i in range(0, out.num_rows, 500))
 
     ship_package(segments.sparkSession)
-    placed = segments.join(config_side(starts.select("part", "segment", "base")), ["part", "segment"])
+    starts = materialize(starts.select("part", "segment", "base"), "segment-starts")
+    placed = segments.join(config_side(starts), ["part", "segment"])
     return placed.select("payload", "doc_ids", "doc_lengths", "base").mapInArrow(
         decode, "doc_id long, start long, n_tokens long, ids binary"
     )

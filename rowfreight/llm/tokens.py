@@ -42,11 +42,14 @@ class WordEncoder:
     def ids_of(self, text: str) -> bytes:
         return array("I", self._tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
 
-    def _learn(self, known: dict[str, bytes], words: set[str], prefix: str) -> None:
-        new = [w for w in words if w not in known]
+    def _look_up(self, known: dict[str, bytes], words: set[str], prefix: str) -> dict[str, bytes]:
+        """The ids of just these words; a small dictionary is quicker to read than ``known``."""
+        ids = {w: known.get(w) for w in words}
+        new = [w for w, b in ids.items() if b is None]
         found = self._tokenizer.encode_batch_fast([prefix + w for w in new], add_special_tokens=False)
         for word, encoding in zip(new, found):
-            known[word] = array("I", encoding.ids).tobytes()
+            ids[word] = known[word] = array("I", encoding.ids).tobytes()
+        return ids
 
     def _split(self, text: str) -> list[str]:
         if any(s in text for s in self._specials):
@@ -63,10 +66,9 @@ class WordEncoder:
         words: set[str] = set()
         for p in parts:
             words.update(p[1:])
-        self._learn(self._words, words, " " if self._spaced else "")
-        self._learn(self._heads, {p[0] for p in parts}, "")
-        word = self._words.__getitem__
-        return [self._heads[p[0]] + b"".join(map(word, p[1:])) for p in parts]
+        word = self._look_up(self._words, words, " " if self._spaced else "").__getitem__
+        head = self._look_up(self._heads, {p[0] for p in parts}, "")
+        return [head[p[0]] + b"".join(map(word, p[1:])) for p in parts]
 
 
 @lru_cache(maxsize=4)
