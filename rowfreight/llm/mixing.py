@@ -67,15 +67,16 @@ def mix(
     text_col: str = "text",
     source_col: str = "source",
 ) -> DataFrame:
-    """``docs`` with ``size``, ``source_size``, ``target`` and ``copies``.
+    """``docs`` with ``size``, ``source_size``, ``target``, ``copies``, ``round`` and ``turn``.
 
     The budget is the size of all documents. ``copies`` (0 to ``max_epochs``)
-    is how often the mix takes the whole document. A null text has size 0, a
+    is how often the mix takes the whole document. ``turn`` is its virtual time in
+    the first round of its source, and ``round`` the time a round takes. A null text has size 0, a
     null source is a source of its own, rows equal in id and text share one
     decision, and an empty table gives an empty result. Columns of ``docs``
     with the names of the new ones are replaced. Reruns agree.
     """
-    new = ("size", "source_size", "target", "copies")
+    new = ("size", "source_size", "target", "copies", "round", "turn")
     docs = docs.select(*[c for c in docs.columns if c not in new])
     narrow = materialize(
         docs.select(
@@ -105,18 +106,11 @@ def mix(
         # A document counts as finished when half of it is served, which rounds each source to its nearest document.
         ((F.col("epoch") * F.col("source_size") + F.col("before") + F.col("size") / 2) / F.col("weight")).alias("finish"),
     )
-    epochs = materialize(epochs, "finish-times")
-    last = epochs.agg(F.max("finish")).first()[0] or 1.0
-    merged = exclusive_prefix_sums(
-        epochs.withColumn("all", F.lit(0)),
-        ["all"],
-        ["finish", "_queue", "place"],
-        [F.floor(F.col("finish") * (4 * SLICES) / F.lit(float(last))).cast("int")],
-        {"before": F.col("size")},
-    )
-    taken = merged.where(F.col("before") + F.col("size") <= F.lit(budget))
-    cut = taken.groupBy("_queue").agg(F.max(F.struct("epoch", "place")).alias("_cut"))
-    plan = shares.join(cut, "_queue", "left").select("_queue", "source_size", "target", "_cut")
+    # The queues share one clock; they have been served the whole budget when it shows this time.
+    spent = targets.agg(F.max(F.col("target") / F.col("weight"))).first()[0] or 0.0
+    cut = epochs.where(F.col("finish") <= F.lit(float(spent))).groupBy("_queue")
+    cut = cut.agg(F.max(F.struct("epoch", "place")).alias("_cut"))
+    plan = shares.join(cut, "_queue", "left").select("_queue", "source_size", "target", (F.col("source_size") / F.col("weight")).alias("round"), "_cut")
     plan = config_side(materialize(plan, "mix-plan"))
 
     place = F.shiftrightunsigned(_order_key(seed, id_col, text_col), 1)
@@ -127,10 +121,18 @@ def mix(
         "source_size",
         "target",
         F.coalesce(F.col("_cut.epoch") + (place <= F.col("_cut.place")).cast("int"), F.lit(0)).alias("copies"),
+        "round",
+        (F.col("round") * place / F.lit(float(2**63))).alias("turn"),
     )
 
 
 def mixed_documents(docs: DataFrame, weights: Sequence[float], **options) -> DataFrame:
-    """The mix itself: every document as often as it is taken."""
-    taken = mix(docs, weights, **options).where("copies > 0")
-    return taken.select(*docs.columns, F.explode(F.sequence(F.lit(1), F.col("copies"))).alias("_copy")).drop("_copy")
+    """The mix itself: every document as often as it is taken, in the order of virtual time."""
+    names = [options.get(f"{n}_col", d) for n, d in (("id", "doc_id"), ("text", "text"), ("source", "source"))]
+    whole = docs.select(*names, F.struct(*docs.columns).alias("_doc"))
+    taken = mix(whole, weights, **options).where("copies > 0")
+    epochs = F.explode(F.sequence(F.lit(0), F.col("copies") - 1)).alias("epoch")
+    queued = taken.select("_doc", "turn", "round", epochs).select(
+        "_doc", (F.col("turn") + F.col("epoch") * F.col("round")).alias("at")
+    )
+    return queued.repartitionByRange("at").sortWithinPartitions("at").select("_doc.*")

@@ -58,8 +58,8 @@ def write_token_blocks(
 def raw_token_blocks(spark, path: str, block_ids: int = BLOCK_IDS) -> DataFrame:
     """Blocks of existing raw ``.bin`` token files below ``path`` (each under 2 GB)."""
     files = spark.read.format("binaryFile").load(path)
-    blocks = F.sequence(F.lit(0).cast("long"), F.greatest(F.col("length") - 1, F.lit(0)) / F.lit(2 * block_ids))
-    return files.select("path", "content", F.explode(blocks.cast("array<long>")).alias("block")).select(
+    blocks = F.sequence(F.lit(0).cast("long"), F.expr(f"greatest(length - 1, 0L) div {2 * block_ids}"))
+    return files.select("path", "content", F.explode(blocks).alias("block")).select(
         F.col("path").alias("file"), "block", F.expr(f"substring(content, int(block * {2 * block_ids}) + 1, {2 * block_ids})").alias("ids")
     )
 
