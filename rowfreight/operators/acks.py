@@ -119,7 +119,7 @@ def error_index(e: Column) -> Column:
     t = F.schema_of_variant(v)
     integral = t.isin("BIGINT", "INT", "SMALLINT", "TINYINT") | t.rlike("^DECIMAL\\(\\d+,0\\)$")
     n = F.try_variant_get(v, "$", "decimal(38,0)")
-    return F.when(integral & (n >= 0), n).otherwise(F.lit(0)).cast("long")
+    return F.when(integral & (n >= 0), n).otherwise(F.lit(0)).try_cast("long")
 
 
 def error_items(errors: Column) -> Column:
@@ -138,7 +138,7 @@ def error_items(errors: Column) -> Column:
 
 def record_at(record_indexes: Column, position: Column) -> Column:
     """The record index at a 0-based position of the batch, null when out of range."""
-    return F.when((position >= 0) & (position < F.size(record_indexes)), F.get(record_indexes, position.cast("int")))
+    return F.when((position >= 0) & (position < F.size(record_indexes)), F.get(record_indexes, position.try_cast("int")))
 
 
 def with_counts(df: DataFrame) -> DataFrame:
@@ -214,7 +214,7 @@ def failures(decided: DataFrame) -> DataFrame:
         "run_id",
         "job_id",
         "batch_number",
-        F.col("e.index").cast("int").alias("position"),
+        F.col("e.index").try_cast("int").alias("position"),
         record_at(F.col("record_indexes"), F.col("e.index")).alias("record_index"),
         F.col("e.error").alias("error"),
         F.col("e.id").alias("returned_id"),

@@ -164,7 +164,7 @@ def validate_jobs(jobs: DataFrame, field_maps: DataFrame) -> DataFrame:
         "mapping_count", F.coalesce(F.col("mapping_count"), F.lit(0)).cast("long")
     )
     rule = (
-        F.when(F.trim(F.coalesce(F.col("job_name"), F.lit(""))) == "", F.lit("empty_name"))
+        F.when(~F.coalesce(F.col("job_name"), F.lit("")).rlike("\\S"), F.lit("empty_name"))
         .when(F.col("mapping_count") == 0, F.lit("empty_mapping"))
         .when(~F.col("source_type").isin("csv", "restapi"), F.lit("unsupported_source"))
         .when(F.col("batch_size").isNotNull() & (F.col("batch_size") < 1), F.lit("bad_batch_size"))

@@ -15,6 +15,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from rowfreight.session import materialize
+
 
 def exclusive_prefix_sums(
     df: DataFrame,
@@ -87,15 +89,18 @@ def ordinal_in_order(
 def global_rank(df: DataFrame, order: Sequence[Column], out: str) -> DataFrame:
     """Number all rows 1..n in ``order`` (which must be total) without one task.
 
-    The sort range-partitions the rows; each partition's size is counted (a
-    table of one row per partition), partitions are offset by the sizes of
-    the ones before them, and rows are numbered inside their partition.
+    The sort range-partitions the rows, which are stored once with their
+    partition: evaluating the sort again could draw other range bounds. Each
+    partition's size is counted (a table of one row per partition), partitions
+    are offset by the sizes of the ones before them, and rows are numbered
+    inside their partition.
     """
     ranked = df.orderBy(*order).select(
         "*",
         F.spark_partition_id().alias("_part"),
         F.monotonically_increasing_id().alias("_seq"),
     )
+    ranked = materialize(ranked, "ranked")
     sizes = ranked.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
     sizes = sizes.select(
         "_part",

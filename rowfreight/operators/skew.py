@@ -12,6 +12,7 @@ per sub-key. Other keys join as usual.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -41,8 +42,10 @@ def salted_join(
     decides a hot row's sub-key; the result does not depend on it.
     """
     hot = F.broadcast(hot_keys(big, keys, threshold))
+    # Rows with a null key match nothing, so any sub-key will do: they are always spread.
+    no_key = reduce(lambda a, b: a | b, [F.col(k).isNull() for k in keys])
     b = big.join(hot, list(keys), "left").withColumn(
-        "_salt", F.when(F.col("_hot"), F.pmod(F.xxhash64(spread), F.lit(salts))).otherwise(F.lit(0))
+        "_salt", F.when(F.col("_hot") | no_key, F.pmod(F.xxhash64(spread), F.lit(salts))).otherwise(F.lit(0))
     )
     s = small.join(hot, list(keys), "left").withColumn(
         "_salt",

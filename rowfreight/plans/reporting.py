@@ -275,27 +275,23 @@ def resume_edges(runs: DataFrame) -> DataFrame:
     ).join(parents, "parent")
 
 
-def ancestor_pairs(runs: DataFrame, max_depth: int = 10_000) -> DataFrame:
+def ancestor_pairs(runs: DataFrame) -> DataFrame:
     """All (run_id, ancestor) pairs of the resumption relation, transitively.
 
-    Semi-naive closure: each round extends the newest pairs by one edge, so
-    it takes as many rounds as the longest resumption chain (cycles stop
-    once no new pair appears). Each round is one small join.
+    Every round joins the known pairs with themselves, which doubles the length
+    of the chains they cover, until no pair is new. Each round's small result is
+    stored, so plans do not grow with the rounds.
     """
-    edges = resume_edges(runs).select("run_id", F.col("parent").alias("ancestor"))
-    pairs = edges
-    frontier = edges
-    for _ in range(max_depth):
-        step = (
-            frontier.alias("f")
-            .join(edges.alias("e"), F.col("f.ancestor") == F.col("e.run_id"))
-            .select(F.col("f.run_id").alias("run_id"), F.col("e.ancestor").alias("ancestor"))
+    pairs = materialize(resume_edges(runs).select("run_id", F.col("parent").alias("ancestor")).distinct(), "ancestors")
+    known = pairs.count()
+    while known:
+        further = pairs.select("run_id", F.col("ancestor").alias("_via")).join(
+            pairs.select(F.col("run_id").alias("_via"), "ancestor"), "_via"
         )
-        new = step.join(pairs, ["run_id", "ancestor"], "left_anti").distinct()
-        if new.isEmpty():
+        pairs = materialize(pairs.unionByName(further.drop("_via")).distinct(), "ancestors")
+        before, known = known, pairs.count()
+        if known == before:
             break
-        pairs = pairs.unionByName(new)
-        frontier = new
     return pairs
 
 

@@ -7,6 +7,7 @@ and returns a DataFrame; the parsing itself is :mod:`rowfreight.sources.csv_line
 
 from __future__ import annotations
 
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -202,36 +203,21 @@ def read_landed_files(spark: SparkSession, path: str, charset: str = "UTF-8", jo
     The result has the shape the CSV scan reads (job_id, file_path,
     landed_at, line_no, line), so files in UTF-16 or a legacy set are decoded
     before parsing. Lines are split on line feeds (a trailing carriage return
-    stays for the scan to drop). Each file is decoded by one task, since a
+    stays for the scan to drop), and blank lines are lines. Bytes that the set
+    cannot decode become U+FFFD. Each file is decoded by one task, since a
     multi-byte encoding cannot be split at arbitrary offsets; files are
     spread over tasks.
     """
-    raw = (
-        spark.read.option("encoding", charset)
-        .option("multiLine", "true")
-        .option("lineSep", "\n")
-        .option("sep", "\u0001")
-        .option("quote", "\u0000")
-        .option("escape", "\u0000")
-        .option("header", "false")
-        .option("ignoreLeadingWhiteSpace", "false")
-        .option("ignoreTrailingWhiteSpace", "false")
-        .option("nullValue", "\u0002")
-        .option("emptyValue", "")
-        .schema("line string")
-        .csv(path)
-        .select(
-            F.coalesce(F.col("line"), F.lit("")).alias("line"),
-            F.col("_metadata.file_path").alias("file_path"),
-            F.col("_metadata.file_modification_time").alias("landed_at"),
-            F.monotonically_increasing_id().alias("_seq"),
-        )
-    )
-    order = Window.partitionBy("file_path").orderBy("_seq")
+
+    @F.pandas_udf("string")
+    def decoded(content: pd.Series) -> pd.Series:
+        return content.map(lambda data: data.decode(charset, errors="replace"))
+
+    text = F.regexp_replace(decoded("content"), "\n\\z", "")
+    raw = spark.read.format("binaryFile").load(path).where("length > 0")
     return raw.select(
         F.lit(job_id).cast("string").alias("job_id"),
-        "file_path",
-        "landed_at",
-        F.row_number().over(order).cast("long").alias("line_no"),
-        "line",
-    )
+        F.col("path").alias("file_path"),
+        F.col("modificationTime").alias("landed_at"),
+        F.posexplode(F.split(text, "\n", -1)).alias("_at", "line"),
+    ).select("job_id", "file_path", "landed_at", (F.col("_at") + 1).cast("long").alias("line_no"), "line")
