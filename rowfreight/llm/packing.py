@@ -90,8 +90,8 @@ def pack_documents(
         words = encoder(tokenizer)
         end = np.array([end_id], dtype="<u4").tobytes()
         for batch in batches:
-            for at in range(0, batch.num_rows, 512):
-                part = batch.slice(at, 512)
+            for at in range(0, batch.num_rows, 2048):
+                part = batch.slice(at, 2048)
                 ids = [b + end for b in words.encode(part["text"].to_pylist())]
                 yield pa.record_batch([part["doc_id"], part["group"], pa.array(ids, pa.binary())], ["doc_id", "group", "ids"])
 

@@ -39,8 +39,8 @@ def write_token_blocks(
         words, file, block, held = encoder(tokenizer, True), TaskContext.get().partitionId(), 0, b""
         end, width = np.array([end_id], dtype="<u2").tobytes(), 2 * block_ids
         for batch in batches:
-            for at in range(0, batch.num_rows, 512):
-                ids = words.encode(batch.slice(at, 512)["text"].to_pylist())
+            for at in range(0, batch.num_rows, 2048):
+                ids = words.encode(batch.slice(at, 2048)["text"].to_pylist())
                 held += b"".join(np.frombuffer(b, "<u4").astype("<u2").tobytes() + end for b in ids)
                 while len(held) >= width:
                     yield pa.record_batch([[file], [block], [held[:width]]], ["file", "block", "ids"])
