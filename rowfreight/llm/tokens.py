@@ -2,7 +2,8 @@
 
 Byte-pair merges never cross the boundary between two words, so a text's ids
 are its words' ids in order. Corpora repeat their words, so the ids of a word
-are kept as bytes in a bounded dictionary and a text is one join over it.
+are kept as bytes in a bounded dictionary. A batch of texts is split, coded and
+put together again as Arrow arrays; Python only sees each distinct word.
 """
 
 from __future__ import annotations
@@ -12,13 +13,20 @@ import re
 from array import array
 from collections.abc import Sequence
 from functools import lru_cache
+from itertools import compress, pairwise
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
+WORD_LISTS = pa.large_list(pa.large_string())
+
 # A space that another white space or the end of the text follows belongs to
 # the white space before it; only other spaces start a new word.
 _ODD_SPACE = re.compile(r" (?!\S)").search
-_WORD_START = re.compile(r" (?=\S)").split
+_WORD_START = re.compile(r" (?=\S)")
+_SPACE = re.compile(" ")
 
 
 class WordEncoder:
@@ -36,39 +44,48 @@ class WordEncoder:
         self._specials = [t.content for t in self._tokenizer.get_added_tokens_decoder().values()]
         self._spaced = bool(self.ids_of(" a") != self.ids_of("a"))
         self._max_words = max_words
-        self._words: dict[str, bytes] = {}
-        self._heads: dict[str, bytes] = {}
+        self._known: dict[str, bytes] = {}
 
     def ids_of(self, text: str) -> bytes:
         return array("I", self._tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
 
-    def _look_up(self, known: dict[str, bytes], words: set[str], prefix: str) -> dict[str, bytes]:
-        """The ids of just these words; a small dictionary is quicker to read than ``known``."""
-        ids = {w: known.get(w) for w in words}
-        new = [w for w, b in ids.items() if b is None]
-        found = self._tokenizer.encode_batch_fast([prefix + w for w in new], add_special_tokens=False)
-        for word, encoding in zip(new, found):
-            ids[word] = known[word] = array("I", encoding.ids).tobytes()
-        return ids
-
-    def _split(self, text: str) -> list[str]:
-        if any(s in text for s in self._specials):
-            return [text]
-        if self._spaced and _ODD_SPACE(text):
-            return _WORD_START(text)
-        return text.split(" ")
+    def _look_up(self, words: list[str]) -> list[bytes]:
+        if len(self._known) > self._max_words:
+            self._known = {}
+        known = self._known
+        new = [w for w in words if w not in known]
+        found = self._tokenizer.encode_batch_fast(new, add_special_tokens=False)
+        known.update((w, array("I", e.ids).tobytes()) for w, e in zip(new, found))
+        return [known[w] for w in words]
+
+    def _has_special(self, text: str) -> bool:
+        return any(s in text for s in self._specials)
+
+    def _words(self, texts: list[str]) -> pa.Array:
+        """Each text's words, without the single space before every word but the first."""
+        if not any(self._has_special(t) or (self._spaced and _ODD_SPACE(t)) for t in texts):
+            return pc.split_pattern(pa.array(texts, pa.large_string()), " ").cast(WORD_LISTS)
+        split = _WORD_START.split if self._spaced else _SPACE.split
+        return pa.array([[t] if self._has_special(t) else split(t) for t in texts], WORD_LISTS)
 
     def encode(self, texts: Sequence[str | None]) -> list[bytes]:
         """The ids of each text; a null text has none."""
-        if len(self._words) + len(self._heads) > self._max_words:
-            self._words, self._heads = {}, {}
-        parts = [self._split(t or "") for t in texts]
-        words: set[str] = set()
-        for p in parts:
-            words.update(p[1:])
-        word = self._look_up(self._words, words, " " if self._spaced else "").__getitem__
-        head = self._look_up(self._heads, {p[0] for p in parts}, "")
-        return [head[p[0]] + b"".join(map(word, p[1:])) for p in parts]
+        if not texts:
+            return []
+        parts = self._words([t or "" for t in texts])
+        bounds = parts.offsets.to_numpy()
+        coded = parts.values.dictionary_encode()
+        spellings, codes = coded.dictionary.to_pylist(), coded.indices.to_numpy().astype(np.int64)
+        if self._spaced:  # a text's first word has no space before it and is another word
+            codes[bounds[:-1]] += len(spellings)
+            spellings = [" " + w for w in spellings] + spellings
+        used = np.bincount(codes, minlength=len(spellings)) > 0
+        ids = pa.array(self._look_up(list(compress(spellings, used))), pa.large_binary())
+        joined = ids.take(pa.array((np.cumsum(used) - 1)[codes]))
+        _, ends, data = joined.buffers()
+        cuts = np.frombuffer(ends, np.int64)[bounds].tolist()
+        data = memoryview(data or b"")
+        return [bytes(data[a:b]) for a, b in pairwise(cuts)]
 
 
 @lru_cache(maxsize=4)
