@@ -1,9 +1,10 @@
 """Token ids of whole texts, with each distinct word encoded once per worker.
 
-Byte-pair merges never cross the boundary between two words, so a text's ids
-are its words' ids in order. Corpora repeat their words, so the ids of a word
-are kept as bytes in a bounded dictionary. A batch of texts is split, coded and
-put together again as Arrow arrays; Python only sees each distinct word.
+Byte-pair merges never cross the boundary between two words, nor that between a
+word and the full stop or comma after it, so a text's ids are its parts' ids in
+order. Corpora repeat their words, so the ids of a word are kept as bytes in a
+bounded dictionary. A batch of texts is split, coded and put together again as
+Arrow arrays; Python only sees each distinct word.
 """
 
 from __future__ import annotations
@@ -54,8 +55,12 @@ class WordEncoder:
             self._known = {}
         known = self._known
         new = [w for w in words if w not in known]
-        found = self._tokenizer.encode_batch_fast(new, add_special_tokens=False)
-        known.update((w, array("I", e.ids).tobytes()) for w, e in zip(new, found))
+        stems = [s if (s := w.rstrip(".,"))[-1:].isalnum() else w for w in new]
+        tails = [w[len(s) :] for w, s in zip(new, stems)]
+        unknown = [w for w in {*stems, *tails} if w not in known]
+        found = self._tokenizer.encode_batch_fast(unknown, add_special_tokens=False)
+        known.update((w, array("I", e.ids).tobytes()) for w, e in zip(unknown, found))
+        known.update((w, known[s] + known[t]) for w, s, t in zip(new, stems, tails) if t)
         return [known[w] for w in words]
 
     def _has_special(self, text: str) -> bool:
