@@ -121,7 +121,9 @@ def with_json_parsed(df: DataFrame, text: Column, out: str, allow_duplicate_keys
     With ``allow_duplicate_keys`` a repeated key keeps its last value instead
     of failing the parse. The parser reads that setting when the expression
     is analysed, so it is set only while this projection is built and then
-    restored; the session is left as it was.
+    restored; the session is left as it was. Joining or uniting the result
+    with itself analyses the copy again, under the session's own setting:
+    store the result first where that is needed.
     """
     if not allow_duplicate_keys:
         return df.withColumn(out, strict_parse_json(text))

@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from rowfreight.functions.values import is_integer_variant, strict_parse_json
+from rowfreight.functions.values import is_integer_variant, with_json_parsed
 from rowfreight.session import is_2xx
 
 UNKNOWN_ERROR = "Unknown error"
@@ -49,8 +49,11 @@ def _array(v: Column) -> Column:
 
 
 def with_reply(receipts: DataFrame) -> DataFrame:
-    """Adds ``results`` and ``errors`` arrays, ``created`` and ``ack_format``."""
-    df = receipts.withColumn("_doc", strict_parse_json(F.col("reply_body")))
+    """Adds ``results`` and ``errors`` arrays, ``created`` and ``ack_format``.
+
+    Of a key that an object of the reply repeats, the last value counts.
+    """
+    df = with_json_parsed(receipts, F.col("reply_body"), "_doc", allow_duplicate_keys=True)
     df = df.withColumn("_root", _entries(F.col("_doc")))
     df = df.select(
         "*",
@@ -186,45 +189,27 @@ def failures(decided: DataFrame) -> DataFrame:
     reply'); a 2xx batch fails the records its reply marks as failed.
     """
     ok = F.coalesce(is_2xx(F.col("http_status")), F.lit(False))
-    whole = decided.where(~ok).select(
-        "run_id",
-        "job_id",
-        "batch_number",
-        F.posexplode("record_indexes").alias("position", "record_index"),
-        F.concat(
-            F.lit("Batch failed: "),
-            F.coalesce(F.col("http_status").cast("string"), F.lit("no reply")),
-        ).alias("error"),
-        F.lit(None).cast("string").alias("returned_id"),
+    indexes, status = F.col("record_indexes"), F.coalesce(F.col("http_status").cast("string"), F.lit("no reply"))
+
+    def failure(position: Column, record: Column, error: Column, returned_id: Column) -> Column:
+        return F.struct(
+            position.try_cast("int").alias("position"),
+            record.alias("record_index"),
+            error.alias("error"),
+            returned_id.alias("returned_id"),
+        )
+
+    whole = F.transform(
+        indexes, lambda r, i: failure(i, r, F.concat(F.lit("Batch failed: "), status), F.lit(None).cast("string"))
     )
-    per_record = decided.where(ok & (F.col("ack_format") == "results")).select(
-        "run_id", "job_id", "batch_number", "record_indexes", F.explode(result_items(F.col("results"))).alias("r")
-    ).where(~F.col("r.ok")).select(
-        "run_id",
-        "job_id",
-        "batch_number",
-        F.col("r.position").cast("int").alias("position"),
-        record_at(F.col("record_indexes"), F.col("r.position")).alias("record_index"),
-        F.col("r.error").alias("error"),
-        F.col("r.returned_id").alias("returned_id"),
+    marked = F.transform(
+        F.filter(result_items(F.col("results")), lambda r: ~r["ok"]),
+        lambda r: failure(r["position"], record_at(indexes, r["position"]), r["error"], r["returned_id"]),
     )
-    listed = decided.where(ok & (F.col("ack_format") == "errors")).select(
-        "run_id", "job_id", "batch_number", "record_indexes", F.explode(error_items(F.col("errors"))).alias("e")
-    ).select(
-        "run_id",
-        "job_id",
-        "batch_number",
-        F.col("e.index").try_cast("int").alias("position"),
-        record_at(F.col("record_indexes"), F.col("e.index")).alias("record_index"),
-        F.col("e.error").alias("error"),
-        F.col("e.id").alias("returned_id"),
+    listed = F.transform(
+        error_items(F.col("errors")),
+        lambda e: failure(e["index"], record_at(indexes, e["index"]), e["error"], e["id"]),
     )
-    return whole.select(
-        "run_id",
-        "job_id",
-        "batch_number",
-        F.col("position").cast("int"),
-        "record_index",
-        "error",
-        "returned_id",
-    ).unionByName(per_record).unionByName(listed)
+    found = F.when(~ok, whole).when(F.col("ack_format") == "results", marked)
+    found = found.when(F.col("ack_format") == "errors", listed)
+    return decided.select("run_id", "job_id", "batch_number", F.inline(found))

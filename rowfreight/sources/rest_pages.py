@@ -114,6 +114,11 @@ def rest_job_settings(jobs: DataFrame) -> DataFrame:
     )
 
 
+def json_text_at(text: Column, path: Column) -> Column:
+    """The compact JSON text found at ``path``, with keys in the order of ``text``."""
+    return F.call_function("get_json_object", text, path)
+
+
 def unwrapped_pages(api_pages: DataFrame, jobs: DataFrame) -> DataFrame:
     """Pages of REST jobs with ``arr`` (the record array), ``unwrap_err``,
     ``source_key`` and ``objects`` (object elements with their position).
@@ -160,11 +165,11 @@ def unwrapped_pages(api_pages: DataFrame, jobs: DataFrame) -> DataFrame:
         F.array_join(F.transform(steps, lambda k: F.concat(F.lit("['"), k, F.lit("']"))), ""),
     )
 
+    pages = pages.withColumn("array_path", array_path)
+
     def element(e, i):
         entries = as_object(e)
-        raw = F.call_function(
-            "get_json_object", F.col("body"), F.concat(array_path, F.lit("["), i.cast("string"), F.lit("]"))
-        )
+        raw = json_text_at(F.col("body"), F.concat("array_path", F.lit("["), i.cast("string"), F.lit("]")))
         written = F.size(F.from_json(raw, "map<string,string>"))
         # Only replies that repeat a key somewhere pay for reading element text.
         repeated = F.when(F.col("repeats_keys"), written > F.size(entries)).otherwise(F.lit(False))
@@ -474,7 +479,26 @@ def is_empty(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def value_texts(pages: DataFrame) -> DataFrame:
+    """Text form of every top-level value; arrays and objects keep their source's key order.
+
+    Parsed objects hold their keys sorted, so nested values are read again
+    from the record array's own text, which is cut into elements once a page.
+    """
+    texts = F.from_json(json_text_at(F.col("body"), F.col("array_path")), "array<string>")
+    pages = pages.where(F.col("outcome") == "ok").withColumn("texts", texts)
+    recs = explode_objects(pages, "page_id", "texts").select(
+        "page_id",
+        F.col("element_no").cast("int").alias("element_no"),
+        F.map_entries(F.from_json(F.get("texts", F.col("element_no")), "map<string,string>")).alias("written"),
+        F.explode("entries").alias("key_name", "value"),
+    )
+    last = F.try_element_at(F.filter("written", lambda e: e["key"] == F.col("key_name")), F.lit(-1))["value"]
+    nested = variant_kind(F.col("value")).isin("array", "object")
+    text = F.when(nested, json_text_at(last, F.lit("$"))).otherwise(variant_text(F.col("value")))
+    return recs.select("page_id", "element_no", "key_name", text.alias("text"))
+
+
 def as_string(spark: SparkSession, folder: str) -> DataFrame:
     """Plain text form of every top-level value of REST records."""
-    vals = top_level_values(all_unwrapped(spark, folder))
-    return vals.select("page_id", "element_no", "key_name", variant_text(F.col("value")).alias("text"))
+    return value_texts(all_unwrapped(spark, folder))

@@ -22,7 +22,7 @@ def test_formats_and_counts(spark):
         _r(3, 3, 1, [30, 31], 200, "OK"),
         _r(4, 4, 1, [40], 200, '{"message": "fine"}'),
         _r(5, 5, 1, [50, 51], 429, None, " 60 "),
-        _r(6, 5, 2, [50, 51], 503, None, "Wed, 21 Oct 2015 07:28:00 GMT"),
+        _r(6, 5, 2, [50, 51], 503, None, "Tue, 03 Mar 2026 10:15:00 GMT"),
         _r(7, 6, 1, [60, 61], 200, '{"results": [{"status": "ok"}]}'),  # fewer results than records
         _r(7, 6, 1, [60, 61], 200, '{"results": [{"status": "ok"}]}'),  # a stored copy
     ]
@@ -38,3 +38,16 @@ def test_formats_and_counts(spark):
     assert {r.receipt_id: r.s for r in ra if r.receipt_id in (5, 6)} == {5: 60, 6: None}
     classes = {r.receipt_id: r.c for r in df.select("receipt_id", A.response_class(F.col("http_status")).alias("c")).collect()}
     assert classes[5] == "rate_limited" and classes[6] == "retryable" and classes[1] == "ok"
+
+
+def test_replies_that_repeat_a_key_and_positions_out_of_range(spark):
+    # Invented replies: a repeated key counts by its last value, a position far outside gives no record.
+    rows = [
+        _r(1, 1, 1, [10, 11], 200, '{"results": [{"status": "success", "status": "failed", "error": "late"}, {}]}'),
+        _r(2, 2, 1, [20, 21], 200, '{"created": 1, "errors": [{"index": 3000000000, "error": "far"}]}'),
+    ]
+    df = spark.createDataFrame(rows, RECEIPTS)
+    summary = {r.batch_number: (r.success, r.failed) for r in batch_rows(decided_batches(df)).collect()}
+    assert summary == {1: (1, 1), 2: (1, 1)}
+    fails = A.failures(A.with_reply(A.deciding_attempts(df))).collect()
+    assert sorted((r.batch_number, r.record_index, r.error) for r in fails) == [(1, 10, "late"), (2, None, "far")]

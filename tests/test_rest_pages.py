@@ -102,3 +102,12 @@ def test_repeated_keys_keep_the_page_and_flag_the_object(spark):
     vals = {(r.element_no, r.key_name): r.text for r in R.top_level_values(up).select(
         "element_no", "key_name", R.variant_text(F.col("value")).alias("text")).collect()}
     assert vals[(1, "email")] == "b@x"
+
+
+def test_nested_values_keep_the_order_of_their_source(spark):
+    jobs = spark.createDataFrame([("auto", "restapi", "none", None, None)], JOBS)
+    # Invented reply: keys out of alphabetical order, white space, a repeated key, a non-object between.
+    body = '{"data": [{"z": {"b": 1, "a": "ế"}, "n": 2.50}, 7, {"z": [1], "z": [{"d": 1, "c": []}], "e": ""}]}'
+    pages = spark.createDataFrame([_page(1, "auto", "a1", 1, body)], PAGES)
+    got = {(r.element_no, r.key_name): r.text for r in R.value_texts(R.unwrapped_pages(pages, jobs)).collect()}
+    assert got == {(0, "z"): '{"b":1,"a":"ế"}', (0, "n"): "2.5", (2, "z"): '[{"d":1,"c":[]}]', (2, "e"): ""}
