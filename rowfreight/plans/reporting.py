@@ -170,10 +170,9 @@ def job_summary(spark: SparkSession, folder: str) -> DataFrame:
     return df.drop("started_at", "ended_at")
 
 
-def reconcile_job_counts(spark: SparkSession, folder: str) -> DataFrame:
+def reconciled_runs(runs: DataFrame, receipts: DataFrame) -> DataFrame:
     """Every source record of a run accounted for; runs that do not balance are flagged."""
-    runs = tables.read(spark, folder, "job_runs")
-    df = runs.join(run_totals(decided_batches(_receipts(spark, folder))), "run_id", "left")
+    df = runs.join(run_totals(decided_batches(receipts)), "run_id", "left")
 
     def z(c: str) -> Column:
         return F.coalesce(F.col(c), F.lit(0)).cast("long")
@@ -196,6 +195,11 @@ def reconcile_job_counts(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def reconcile_job_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """The service's runs with every source record accounted for."""
+    return reconciled_runs(tables.read(spark, folder, "job_runs"), _receipts(spark, folder))
+
+
 def daily_delivery_stats(spark: SparkSession, folder: str) -> DataFrame:
     """Per job and UTC day: attempts, acknowledged records, and replies by class."""
     df = classified(_receipts(spark, folder)).withColumn("day", utc_day(F.col("sent_at")))
