@@ -487,7 +487,8 @@ def value_texts(pages: DataFrame) -> DataFrame:
     """
     texts = F.from_json(json_text_at(F.col("body"), F.col("array_path")), "array<string>")
     pages = pages.where(F.col("outcome") == "ok").withColumn("texts", texts)
-    recs = explode_objects(pages, "page_id", "texts").select(
+    recs = explode_objects(pages, "job_id", "page_id", "texts").select(
+        "job_id",
         "page_id",
         F.col("element_no").cast("int").alias("element_no"),
         F.map_entries(F.from_json(F.get("texts", F.col("element_no")), "map<string,string>")).alias("written"),
@@ -496,9 +497,11 @@ def value_texts(pages: DataFrame) -> DataFrame:
     last = F.try_element_at(F.filter("written", lambda e: e["key"] == F.col("key_name")), F.lit(-1))["value"]
     nested = variant_kind(F.col("value")).isin("array", "object")
     text = F.when(nested, json_text_at(last, F.lit("$"))).otherwise(variant_text(F.col("value")))
-    return recs.select("page_id", "element_no", "key_name", text.alias("text"))
+    return recs.select(
+        "job_id", "page_id", "element_no", "key_name", text.alias("text"), variant_is_empty(F.col("value")).alias("empty")
+    )
 
 
 def as_string(spark: SparkSession, folder: str) -> DataFrame:
     """Plain text form of every top-level value of REST records."""
-    return value_texts(all_unwrapped(spark, folder))
+    return value_texts(all_unwrapped(spark, folder)).drop("job_id", "empty")
