@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from rowfreight import tables
-from rowfreight.session import config_side, utc_day
+from rowfreight.session import config_side, materialize, utc_day
 from rowfreight.sources.csv_lines import ParsedCsv, csv_settings, parse_csv_lines
 
 MALFORMED = "Malformed row: expected "
@@ -192,8 +192,8 @@ def encoding_report(csv_lines: DataFrame, jobs: DataFrame) -> DataFrame:
     )
 
 
-def csv_encoding(spark: SparkSession, folder: str) -> DataFrame:
-    """Declared character set per CSV file, and how many lines do not fit it."""
+def charset_fit(spark: SparkSession, folder: str) -> DataFrame:
+    """Declared character set per CSV file, and how many decoded lines do not fit it."""
     return encoding_report(tables.read(spark, folder, "csv_lines"), tables.read(spark, folder, "jobs"))
 
 
@@ -209,15 +209,74 @@ def read_landed_files(spark: SparkSession, path: str, charset: str = "UTF-8", jo
     spread over tasks.
     """
 
+    raw = spark.read.format("binaryFile").load(path).where("length > 0")
+    return text_lines(
+        raw.select(
+            F.lit(job_id).cast("string").alias("job_id"),
+            F.col("path").alias("file_path"),
+            F.col("modificationTime").alias("landed_at"),
+            decoder()("content", F.lit(charset)).alias("text"),
+        )
+    )
+
+
+def decoder():
+    """A column function (content, character set) giving a file's text.
+
+    Bytes that the set cannot decode become U+FFFD; an unknown set gives null.
+    """
+
+    def text_of(data: bytes, charset: str) -> str | None:
+        try:
+            return bytes(data).decode(charset.strip(), errors="replace")
+        except (LookupError, ValueError):
+            return None
+
     @F.pandas_udf("string")
-    def decoded(content: pd.Series) -> pd.Series:
-        return content.map(lambda data: data.decode(charset, errors="replace"))
+    def decoded(content: pd.Series, charset: pd.Series) -> pd.Series:
+        return pd.Series([text_of(d, c) for d, c in zip(content, charset)], dtype=object)
 
-    text = F.regexp_replace(decoded("content"), "\n\\z", "")
-    raw = spark.read.format("binaryFile").load(path).where("length > 0")
-    return raw.select(
-        F.lit(job_id).cast("string").alias("job_id"),
-        F.col("path").alias("file_path"),
-        F.col("modificationTime").alias("landed_at"),
-        F.posexplode(F.split(text, "\n", -1)).alias("_at", "line"),
-    ).select("job_id", "file_path", "landed_at", (F.col("_at") + 1).cast("long").alias("line_no"), "line")
+    return decoded
+
+
+def text_lines(files: DataFrame) -> DataFrame:
+    """One row per physical line of files (job_id, file_path, landed_at, text), numbered from 1."""
+    text = F.regexp_replace("text", "\n\\z", "")
+    lines = files.select("job_id", "file_path", "landed_at", F.posexplode(F.split(text, "\n", -1)).alias("_at", "line"))
+    return lines.select("job_id", "file_path", "landed_at", (F.col("_at") + 1).cast("long").alias("line_no"), "line")
+
+
+def decoded_records(landed_files: DataFrame, jobs: DataFrame) -> DataFrame:
+    """Landed files (content binary) decoded in their declared character set, then parsed.
+
+    A file's own ``encoding`` holds before its job's, and UTF-8 if both are null.
+    One row per kept record; ``damaged`` marks records with U+FFFD, left by bytes
+    that the set cannot decode. A file in an unknown set has one row without a
+    record and an ``error``. Empty files have none.
+    """
+    declared = jobs.where(F.col("source_type") == "csv").select("job_id", F.col("encoding").alias("_of_job"))
+    files = landed_files.where(F.length("content") > 0).join(config_side(declared), "job_id")
+    files = files.withColumn("charset", F.coalesce("encoding", "_of_job", F.lit("UTF-8")))
+    files = files.select("job_id", "file_path", "landed_at", "charset", decoder()("content", "charset").alias("text"))
+    files = materialize(files, "decoded-files")
+    records = scan_records(parse_csv_lines(text_lines(files.where(F.col("text").isNotNull())), jobs))
+    cells = F.map_values("fields")
+    records = records.join(files.select("file_path", "charset"), "file_path").select(
+        "job_id",
+        "file_path",
+        "charset",
+        "record_no",
+        "fields",
+        "malformed",
+        F.coalesce(F.exists(cells, lambda v: v.contains("\ufffd")), F.lit(False)).alias("damaged"),
+        F.lit(None).cast("string").alias("error"),
+    )
+    unknown = files.where(F.col("text").isNull()).select(
+        "job_id", "file_path", "charset", F.concat(F.lit("Unknown character set: "), F.col("charset")).alias("error")
+    )
+    return records.unionByName(unknown, allowMissingColumns=True)
+
+
+def csv_encoding(spark: SparkSession, folder: str) -> DataFrame:
+    """Records of the landed raw files, decoded in each file's declared character set before parsing."""
+    return decoded_records(tables.read(spark, folder, "landed_files"), tables.read(spark, folder, "jobs"))
