@@ -13,14 +13,14 @@ from rowfreight.plans.migrate import Inputs, migrate_csv_job
 from rowfreight.session import scratch_path
 
 
-def _last_reply(answers, most):
-    last = None
+def _walk(answers, most, before=0):
+    """(attempts made, last reply) of a batch that was sent ``before`` times already."""
     for attempt in range(1, most + 1):
-        last = answers.get(attempt)
+        last = answers.get(before + attempt)
         status = last and last.http_status
         if status is not None and (200 <= status < 300 or status in (401, 403)):
             break
-    return last
+    return attempt, last
 
 
 def _text_at(element, key):
@@ -72,7 +72,7 @@ def test_outcomes_follow_the_recorded_replies(spark, data_root, size):
         else:
             batches.setdefault((r.job_id, r.batch_number), []).append(r.record_index)
     for (job, number), indexes in batches.items():
-        reply = _last_reply(answers.get(f"{job}/run-1/{number}", {}), most[job])
+        _, reply = _walk(answers.get(f"{job}/run-1/{number}", {}), most[job])
         for i, (outcome, error) in zip(sorted(indexes), _fates(reply, len(indexes))):
             want.add((job, i, number, outcome, error))
     got = [tuple(r) for r in R.deliver_csv_job(spark, folder).select(
@@ -80,6 +80,36 @@ def test_outcomes_follow_the_recorded_replies(spark, data_root, size):
     assert len(got) == len(want) and set(got) == want
 
 
+def test_resumed_and_replayed_batches_follow_the_recorded_replies(spark, data_root):
+    folder = f"{data_root}/sf0.01"
+    jobs = {j.job_id: j for j in tables.read(spark, folder, "jobs").collect()}
+    answers, batches = {}, {}
+    for r in tables.read(spark, folder, "endpoint_replies").collect():
+        answers.setdefault(r.idempotency_key, {})[r.reply_no] = r
+    for r in migrate_csv_job(spark, folder).where("outcome = 'batched'").collect():
+        batches.setdefault((r.job_id, r.batch_number), []).append(r.record_index)
+    resumed, failed, replayed = set(), {}, set()
+    for (job, number), indexes in batches.items():
+        replies, most = answers.get(f"{job}/run-1/{number}", {}), jobs[job].max_retries or 3
+        first, reply = _walk(replies, most)
+        fates = _fates(reply, len(indexes))
+        if fates[0][0] == "undelivered":
+            again, reply = _walk(replies, most, before=first)
+            status = reply.http_status if reply else None
+            resumed.add((job, number, first, again, status, status is not None and 200 <= status < 300))
+        for i, (outcome, error) in zip(sorted(indexes), fates):
+            if outcome == "failed":
+                failed.setdefault(job, []).append((i, number, error))
+    for job, records in failed.items():
+        records, size = sorted(records), jobs[job].batch_size or 100
+        for number, at in enumerate(range(0, len(records), size), 1):
+            batch = records[at : at + size]
+            _, reply = _walk(answers.get(f"{job}/run-2/{number}", {}), jobs[job].max_retries or 3)
+            replayed |= {(job, *r, number, *fate) for r, fate in zip(batch, _fates(reply, len(batch)))}
+    assert resumed and {tuple(r) for r in R.resume_csv_job(spark, folder).collect()} == resumed
+    assert replayed and {tuple(r) for r in R.replay_csv_job(spark, folder).collect()} == replayed
+
+
 def _endpoint(only_batch=None):
     """An endpoint that takes every record; with ``only_batch``, sending any other batch breaks down."""
 
