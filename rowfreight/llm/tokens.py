@@ -1,8 +1,9 @@
 """Token ids of whole texts, with each distinct word encoded once per worker.
 
-Byte-pair merges never cross the boundary between two words, nor that between a
-word and the full stop or comma after it, so a text's ids are its parts' ids in
-order. Corpora repeat their words, so the ids of a word are kept as bytes in a
+Byte-pair merges never cross the boundary between two words, nor that between an
+ASCII letter or digit and the full stop or comma after it, so a text's ids are its
+parts' ids in order. Other letters can be normalised to end in a combining mark,
+which joins the stop; their words are encoded whole. Corpora repeat their words, so the ids of a word are kept as bytes in a
 bounded dictionary. A batch of texts is split, coded and put together again as
 Arrow arrays; Python only sees each distinct word.
 """
@@ -55,7 +56,7 @@ class WordEncoder:
             self._known = {}
         known = self._known
         new = [w for w in words if w not in known]
-        stems = [s if (s := w.rstrip(".,"))[-1:].isalnum() else w for w in new]
+        stems = [s if (s := w.rstrip(".,"))[-1:].isalnum() and s[-1].isascii() else w for w in new]
         tails = [w[len(s) :] for w, s in zip(new, stems)]
         unknown = [w for w in {*stems, *tails} if w not in known]
         found = self._tokenizer.encode_batch_fast(unknown, add_special_tokens=False)
