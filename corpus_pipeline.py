@@ -15,6 +15,9 @@ from rowfreight.llm.queries import SOURCE_WEIGHTS, tokenizer, with_toxicity
 from rowfreight.session import materialize
 from rowfreight.tables import read
 
+# Bounds how many unrelated texts share one sequence.
+SEQUENCE_DOCUMENTS = 16
+
 
 def clean_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Toxic documents go; the classifier is trained on the folder's labels."""
@@ -37,8 +40,9 @@ def mixed_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
 
 
 def training_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Pieces of documents, as token ids, with their places in sequences of 2,048 tokens."""
-    return packing.pack_documents(docs, tokenizer("word_bpe_49k.json"))
+    """Pieces of documents, as token ids, with their places in sequences of 2,048 tokens and at most 16 pieces."""
+    room = packing.Capacity(documents=SEQUENCE_DOCUMENTS)
+    return packing.pack_documents(docs, tokenizer("word_bpe_49k.json"), room=room)
 
 
 STAGES = [
