@@ -295,8 +295,16 @@ def near_copies(
 def drop_near_copies(docs: DataFrame, percent: int = 75, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """The rows of ``docs`` that stay: of each component the one with the smallest id.
 
-    Rows with a null id always stay.
+    Rows are told apart by their place, not by id: of rows with the same id, those
+    with other texts are judged each for itself, and of near copies one stays. Rows
+    with a null id always stay.
     """
-    found = near_copies(docs, percent, id_col, text_col)
-    dropped = materialize(found.where("doc_id <> component_id").select(F.col("doc_id").alias(id_col)), "near-copies")
-    return docs.join(dropped, id_col, "left_anti").select(*docs.columns)
+    numbered = materialize(docs.withColumn("_row", F.monotonically_increasing_id()), "numbered-documents")
+    found = near_copies(numbered, percent, "_row", text_col).where("doc_id <> component_id")
+    linked = materialize(found.select(F.col("doc_id").alias("_row"), "component_id"), "near-copies")
+    firsts = linked.select(F.col("component_id").alias("_row"), "component_id").distinct()
+    ids = numbered.select("_row", F.col(id_col).alias("_id")).where("_id IS NOT NULL")
+    members = materialize(linked.unionByName(firsts).join(ids, "_row"), "near-copy-ids")
+    kept = members.groupBy("component_id").agg(F.min(F.struct("_id", "_row")).alias("first")).select("first._row")
+    dropped = members.select("_row").join(kept, "_row", "left_anti")
+    return numbered.join(dropped, "_row", "left_anti").select(*docs.columns)
