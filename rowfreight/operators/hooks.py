@@ -8,8 +8,8 @@
   DataFrame of its records) that may return more or fewer records. It runs
   with ``applyInPandas`` grouped by ``(job_id, batch_number)``, so each group
   is bounded by the batch size.
-* A record source is a Python Data Source with a settings check and a cheap
-  record-count estimate, read in parallel partitions.
+* A record source is a function that checks its settings and returns a
+  DataFrame, so files and folders are read by Spark's own tasks.
 """
 
 from __future__ import annotations
@@ -18,9 +18,8 @@ from collections.abc import Callable
 from dataclasses import dataclass
 
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.datasource import DataSource, DataSourceReader, InputPartition
 
 from rowfreight.session import ship_package
 
@@ -74,63 +73,10 @@ def batch_step(
     return df.groupBy(*keys).applyInPandas(fn, schema)
 
 
-def open_parquet(path: str):
-    """A Parquet file on any file system pyarrow knows (local, HDFS, object stores)."""
-    import pyarrow.parquet as pq
-    from pyarrow import fs
+RecordSource = Callable[[SparkSession, dict[str, str]], DataFrame]
 
-    filesystem, inner = fs.FileSystem.from_uri(path if "://" in path else "file://" + path)
-    return pq.ParquetFile(filesystem.open_input_file(inner))
 
-
-class ParquetTableReader(DataSourceReader):
-    def __init__(self, path: str, columns: list[str]):
-        self.path = path
-        self.columns = columns
-
-    def partitions(self):
-        groups = open_parquet(self.path).metadata.num_row_groups
-        return [InputPartition(i) for i in range(max(1, groups))]
-
-    def read(self, partition):
-        f = open_parquet(self.path)
-        if f.metadata.num_row_groups == 0:
-            return
-        table = f.read_row_group(partition.value, columns=self.columns)
-        for batch in table.to_batches():
-            yield batch
-
-
-class JobSettingsSource(DataSource):
-    """A record source over a job-settings Parquet file (option ``path``).
-
-    ``validate`` checks the settings before anything is read and
-    ``estimate_count`` reads only the file footer; partitions are row groups.
-    """
-
-    COLUMNS = ["job_id", "job_name", "source_type", "target_entity", "batch_size"]
-
-    @classmethod
-    def name(cls) -> str:
-        return "rowfreight_job_settings"
-
-    def schema(self) -> str:
-        return "job_id string, job_name string, source_type string, target_entity string, batch_size int"
-
-    def validate(self) -> None:
-        from pyarrow import fs
-
-        path = self.options.get("path")
-        if not path:
-            raise ValueError("option 'path' is required")
-        filesystem, inner = fs.FileSystem.from_uri(path if "://" in path else "file://" + path)
-        if filesystem.get_file_info(inner).type != fs.FileType.File:
-            raise ValueError(f"no such file: {path}")
-
-    def estimate_count(self) -> int:
-        self.validate()
-        return open_parquet(self.options["path"]).metadata.num_rows
-
-    def reader(self, schema) -> DataSourceReader:
-        self.validate()
-        return ParquetTableReader(self.options["path"], self.COLUMNS)
+def read_source(spark: SparkSession, source: RecordSource, settings: dict[str, str]) -> DataFrame:
+    """The records of a user source, each with the source's record count as ``estimated_count``."""
+    records = source(spark, settings)
+    return records.withColumn("estimated_count", F.lit(records.count()).cast("long"))

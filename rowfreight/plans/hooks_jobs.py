@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 
 from rowfreight.operators import hooks as H
 from rowfreight.plans.migrate import Inputs, csv_job_records
-from rowfreight.session import ship_package
 
 
 def normalize_contact(rec: H.Record) -> H.StepResult:
@@ -51,11 +50,15 @@ def custom_batch_transform(spark: SparkSession, folder: str) -> DataFrame:
     return H.batch_step(recs, drop_repeated_emails, BATCH_SCHEMA)
 
 
+def job_settings(spark: SparkSession, settings: dict[str, str]) -> DataFrame:
+    """A record source over stored job settings; ``path`` names a Parquet file or folder."""
+    if not settings.get("path"):
+        raise ValueError("setting 'path' is required")
+    return spark.read.parquet(settings["path"]).select(
+        "job_id", "job_name", "source_type", "target_entity", F.col("batch_size").cast("int").alias("batch_size")
+    )
+
+
 def custom_source(spark: SparkSession, folder: str) -> DataFrame:
     """Job settings read through a user-supplied record source, with its count estimate."""
-    ship_package(spark)
-    spark.dataSource.register(H.JobSettingsSource)
-    path = f"{folder.rstrip('/')}/jobs.parquet"
-    estimate = H.JobSettingsSource({"path": path}).estimate_count()
-    df = spark.read.format(H.JobSettingsSource.name()).option("path", path).load()
-    return df.withColumn("estimated_count", F.lit(estimate).cast("long"))
+    return H.read_source(spark, job_settings, {"path": f"{folder.rstrip('/')}/jobs.parquet"})
