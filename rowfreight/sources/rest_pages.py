@@ -284,7 +284,9 @@ def chain_pages(api_pages: DataFrame, jobs: DataFrame) -> DataFrame:
             cursor_value(F.col("doc"), F.coalesce(F.col("next_cursor_path"), F.lit(""))),
         ),
     )
-    repeat_w = Window.partitionBy("chain_id", "next_cursor").orderBy("request_seq", "page_id")
+    # Pages without a cursor repeat nothing; each is a group of its own, so that long chains stay spread.
+    alone = F.when(F.col("next_cursor").isNull(), F.col("page_id"))
+    repeat_w = Window.partitionBy("chain_id", "next_cursor", alone).orderBy("request_seq", "page_id")
     pages = pages.withColumn(
         "repeated",
         F.col("next_cursor").isNotNull()

@@ -111,3 +111,17 @@ def test_nested_values_keep_the_order_of_their_source(spark):
     pages = spark.createDataFrame([_page(1, "auto", "a1", 1, body)], PAGES)
     got = {(r.element_no, r.key_name): r.text for r in R.value_texts(R.unwrapped_pages(pages, jobs)).collect()}
     assert got == {(0, "z"): '{"b":1,"a":"ế"}', (0, "n"): "2.5", (2, "z"): '[{"d":1,"c":[]}]', (2, "e"): ""}
+
+
+def test_pages_of_a_long_chain_stay_spread(spark):
+    _, jobs = _frames(spark)
+    rows = [_page(i, "off", "long", i, {"data": {"items": _objs(0, 2)}}, offset=2 * i) for i in range(64)]
+    setting = "spark.sql.adaptive.coalescePartitions.enabled"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, "false")
+    try:
+        pages = R.chain_pages(spark.createDataFrame(rows, PAGES), jobs)
+        tasks = pages.select(F.spark_partition_id().alias("task")).distinct().count()
+    finally:
+        spark.conf.set(setting, before)
+    assert tasks > 1
