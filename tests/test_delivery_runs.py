@@ -150,3 +150,19 @@ def test_a_stopped_run_resumes_and_balances(spark, small):
         *[F.lit(0).cast("long").alias(c) if c == "mapping_print" else F.col(c) for c in log.read("run_starts").columns]))
     with pytest.raises(ValueError, match="changed since run-1 started"):
         R.refuse_changed_jobs(inp, log, "run-1")
+
+
+def test_bulk_sink_returns_a_receipt_per_attempt(spark, small):
+    inp = Inputs(spark, small)
+    answers = {}
+    for r in inp.table("endpoint_replies").collect():
+        answers.setdefault(r.idempotency_key, {})[r.reply_no] = r
+    expected = set()
+    for b in R.sendable_batches(R.migrated_records(inp), inp.jobs, R.FIRST_RUN).collect():
+        replies = answers.get(b.idempotency_key, {})
+        for attempt in range(1, _walk(replies, b.max_attempts)[0] + 1):
+            reply = replies.get(attempt)
+            expected.add((b.job_id, b.batch_number, attempt, reply and reply.http_status))
+    out = R.http_bulk_sink(spark, small).collect()
+    assert len(out) == len(expected) > 0
+    assert {(r.job_id, r.batch_number, r.attempt, r.http_status) for r in out} == expected
