@@ -121,7 +121,7 @@ def test_pages_of_a_long_chain_stay_spread(spark):
     spark.conf.set(setting, "false")
     try:
         pages = R.chain_pages(spark.createDataFrame(rows, PAGES), jobs)
-        tasks = pages.select(F.spark_partition_id().alias("task")).distinct().count()
+        found = pages.select("fail_reason", "stop", F.spark_partition_id().alias("task")).collect()
     finally:
         spark.conf.set(setting, before)
-    assert tasks > 1
+    assert len({r.task for r in found}) > 1
