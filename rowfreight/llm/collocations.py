@@ -30,6 +30,7 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from rowfreight.llm.bitmaps import SLOTS, number_set
 from rowfreight.session import materialize, ship_package
 
 PIECE_ENDS = ".,;:!?\n\v\f\r"
@@ -39,7 +40,6 @@ PLAIN = bytes.maketrans(
 )
 STOP = b"."
 
-SLOTS = 1 << 27  # bits of the table of frequent phrases (16 MB)
 HEAVY = 1024  # a prefix with more than this part of all words is dealt by the whole phrase
 BURST = 1 << 15  # phrases in one hash table
 ROOM = 700_000  # phrases in one task's trie
@@ -174,11 +174,8 @@ def count_words(docs: DataFrame, seed: int) -> DataFrame:
 
 def frequent_table(counts: DataFrame) -> np.ndarray:
     """A bitmap of ``SLOTS`` bits with one bit for the digest of each row."""
-    slot = F.col("digest").bitwiseAND(F.lit(SLOTS - 1)) + 1
-    rows = counts.select(F.bitmap_bucket_number(slot).alias("bucket"), F.bitmap_bit_position(slot).alias("bit"))
-    parts = rows.groupBy("bucket").agg(F.bitmap_construct_agg("bit").alias("bits")).collect()  # at most 4,096 of 4 KB
     table = np.zeros((SLOTS // 32768, 4096), np.uint8)
-    for part in parts:
+    for part in number_set(counts, "digest").collect():
         table[part.bucket - 1] = np.frombuffer(part.bits, np.uint8)
     return table.ravel()
 

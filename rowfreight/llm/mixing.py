@@ -7,9 +7,10 @@ queues by finish time and cutting at the budget gives each source its share;
 a source that runs dry leaves its share to the others by weight. Documents are
 taken whole, so a source is off its share by half a document at most.
 
-The cut falls at one place in each source's order, so the whole decision is
-one small row per source: full rounds taken, and the last document of the
-round that was cut.
+The cut falls at one place in each source's order, so how often a document is
+taken follows from one small row per source: full rounds taken, and the last
+document of the round that was cut. Where the mix itself is wanted, all taken
+documents are sorted by their finish times.
 """
 
 from __future__ import annotations
@@ -58,26 +59,11 @@ def source_targets(sizes: DataFrame, weights: Sequence[float], max_epochs: int,
     return sources.withColumn("target", F.least(F.col("most").cast("double"), F.col("weight") * level)).drop("most")
 
 
-def mix(
-    docs: DataFrame,
-    weights: Sequence[float],
-    max_epochs: int = 3,
-    seed: int = 17,
-    id_col: str = "doc_id",
-    text_col: str = "text",
-    source_col: str = "source",
-) -> DataFrame:
-    """``docs`` with ``size``, ``source_size``, ``target``, ``copies``, ``round`` and ``turn``.
-
-    The budget is the size of all documents. ``copies`` (0 to ``max_epochs``)
-    is how often the mix takes the whole document. ``turn`` is its virtual time in
-    the first round of its source, and ``round`` the time a round takes. A null text has size 0, a
-    null source is a source of its own, rows equal in id and text share one
-    decision, and an empty table gives an empty result. Columns of ``docs``
-    with the names of the new ones are replaced. Reruns agree.
-    """
-    new = ("size", "source_size", "target", "copies", "round", "turn")
-    docs = docs.select(*[c for c in docs.columns if c not in new])
+def _serve(
+    docs: DataFrame, weights: Sequence[float], max_epochs: int, seed: int, id_col: str, text_col: str, source_col: str
+) -> tuple[DataFrame, DataFrame]:
+    """When the queues are served: ``_queue, place, finish`` for each document's
+    first time, and ``_queue, source_size, target, round, _cut`` for each source."""
     narrow = materialize(
         docs.select(
             F.col(source_col).alias("source"),
@@ -98,41 +84,75 @@ def mix(
     shares = targets.select(
         F.coalesce(F.concat(F.lit("s"), "source"), F.lit("")).alias("_queue"), "source_size", "weight", "target"
     )
-    epochs = queued.join(config_side(shares), "_queue").select(
+    served = queued.join(config_side(shares), "_queue").select(
         "_queue",
         "place",
-        "size",
-        F.explode(F.sequence(F.lit(0), F.lit(max_epochs - 1))).alias("epoch"),
+        (F.col("source_size") / F.col("weight")).alias("round"),
         # A document counts as finished when half of it is served, which rounds each source to its nearest document.
-        ((F.col("epoch") * F.col("source_size") + F.col("before") + F.col("size") / 2) / F.col("weight")).alias("finish"),
+        ((F.col("before") + F.col("size") / 2) / F.col("weight")).alias("finish"),
     )
+    epochs = served.select("*", F.explode(F.sequence(F.lit(0), F.lit(max_epochs - 1))).alias("epoch"))
     # The queues share one clock; they have been served the whole budget when it shows this time.
     spent = targets.agg(F.max(F.col("target") / F.col("weight"))).first()[0] or 0.0
-    cut = epochs.where(F.col("finish") <= F.lit(float(spent))).groupBy("_queue")
+    cut = epochs.where(F.col("finish") + F.col("epoch") * F.col("round") <= F.lit(float(spent))).groupBy("_queue")
     cut = cut.agg(F.max(F.struct("epoch", "place")).alias("_cut"))
     plan = shares.join(cut, "_queue", "left").select("_queue", "source_size", "target", (F.col("source_size") / F.col("weight")).alias("round"), "_cut")
-    plan = config_side(materialize(plan, "mix-plan"))
+    # Equal rows share a place in their queue; the first one's time is that of all.
+    return served.groupBy("_queue", "place").agg(F.min("finish").alias("finish")), materialize(plan, "mix-plan")
+
 
-    place = F.shiftrightunsigned(_order_key(seed, id_col, text_col), 1)
-    out = docs.withColumn("_queue", F.coalesce(F.concat(F.lit("s"), source_col), F.lit("")))
-    return out.join(plan, "_queue", "left").select(
-        *docs.columns,
+def _taken(docs: DataFrame, plan: DataFrame, seed: int, id_col: str, text_col: str, source_col: str) -> DataFrame:
+    """Every row of ``docs`` as the struct ``doc``, with its place and how often it is taken."""
+    rows = docs.select(
+        F.struct(*docs.columns).alias("doc"),
+        F.coalesce(F.concat(F.lit("s"), source_col), F.lit("")).alias("_queue"),
+        F.shiftrightunsigned(_order_key(seed, id_col, text_col), 1).alias("place"),
         word_count(F.col(text_col)).alias("size"),
-        "source_size",
-        "target",
-        F.coalesce(F.col("_cut.epoch") + (place <= F.col("_cut.place")).cast("int"), F.lit(0)).alias("copies"),
-        "round",
-        (F.col("round") * place / F.lit(float(2**63))).alias("turn"),
     )
+    copies = F.coalesce(F.col("_cut.epoch") + (F.col("place") <= F.col("_cut.place")).cast("int"), F.lit(0))
+    return rows.join(config_side(plan), "_queue", "left").withColumn("copies", copies)
 
 
-def mixed_documents(docs: DataFrame, weights: Sequence[float], **options) -> DataFrame:
-    """The mix itself: every document as often as it is taken, in the order of virtual time."""
-    names = [options.get(f"{n}_col", d) for n, d in (("id", "doc_id"), ("text", "text"), ("source", "source"))]
-    whole = docs.select(*names, F.struct(*docs.columns).alias("_doc"))
-    taken = mix(whole, weights, **options).where("copies > 0")
-    epochs = F.explode(F.sequence(F.lit(0), F.col("copies") - 1)).alias("epoch")
-    queued = taken.select("_doc", "turn", "round", epochs).select(
-        "_doc", (F.col("turn") + F.col("epoch") * F.col("round")).alias("at")
-    )
-    return queued.repartitionByRange("at").sortWithinPartitions("at").select("_doc.*")
+def mix(
+    docs: DataFrame,
+    weights: Sequence[float],
+    max_epochs: int = 3,
+    seed: int = 17,
+    id_col: str = "doc_id",
+    text_col: str = "text",
+    source_col: str = "source",
+) -> DataFrame:
+    """``docs`` with ``size``, ``source_size``, ``target`` and ``copies``.
+
+    The budget is the size of all documents. ``copies`` (0 to ``max_epochs``)
+    is how often the mix takes the whole document. A null text has size 0, a
+    null source is a source of its own, rows equal in id and text share one
+    decision, and an empty table gives an empty result. Columns of ``docs``
+    with the names of the new ones are replaced. Reruns agree.
+    """
+    new, names = ("size", "source_size", "target", "copies"), (id_col, text_col, source_col)
+    _, plan = _serve(docs, weights, max_epochs, seed, *names)
+    kept = [f"doc.{c}" for c in docs.columns if c not in new]
+    return _taken(docs, plan, seed, *names).select(*kept, *new)
+
+
+def mixed_documents(
+    docs: DataFrame,
+    weights: Sequence[float],
+    max_epochs: int = 3,
+    seed: int = 17,
+    id_col: str = "doc_id",
+    text_col: str = "text",
+    source_col: str = "source",
+) -> DataFrame:
+    """The mix itself: every row as often as it is taken, sorted by the time at which it is served.
+
+    All columns of ``docs`` come back unchanged; the rules are those of ``mix``.
+    """
+    names = (id_col, text_col, source_col)
+    served, plan = _serve(docs, weights, max_epochs, seed, *names)
+    taken = _taken(docs, plan, seed, *names).where("copies > 0").join(served, ["_queue", "place"])
+    epoch = F.explode(F.sequence(F.lit(0), F.col("copies") - 1)).alias("epoch")
+    queued = taken.select("doc", "finish", "round", epoch)
+    queued = queued.select("doc", (F.col("finish") + F.col("epoch") * F.col("round")).alias("at"))
+    return queued.repartitionByRange("at").sortWithinPartitions("at").select("doc.*")

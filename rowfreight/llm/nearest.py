@@ -132,7 +132,9 @@ def nearest_neighbours(
     id. Rows whose id or vector is null, or whose vector is all zero or holds
     a null or non-finite component, take no part; vectors of another length
     than the query's are not compared with it. A query with fewer candidates
-    gets them all, and empty tables give an empty result.
+    gets them all, and empty tables give an empty result. A query id that
+    repeats is one query, with the smallest of its vectors; repeated candidates
+    are each found.
     """
     vector = F.col(vector_col).cast("array<double>")
 
@@ -141,7 +143,8 @@ def nearest_neighbours(
         df = df.select(F.col(id_col).cast("long").alias("id"), vector.alias("vector")).where("id IS NOT NULL")
         return df.where(sound & F.exists("vector", lambda x: x != 0)).withColumn("length", F.size("vector"))
 
-    rows, queries = usable(rows), usable(queries)
+    rows = usable(rows)
+    queries = usable(queries).groupBy("id").agg(F.min("vector").alias("vector")).withColumn("length", F.size("vector"))
     # Blocks follow from row counts alone; small tables still use every core.
     cores = rows.sparkSession.sparkContext.defaultParallelism
     n_rows, n_queries = rows.count(), queries.count()

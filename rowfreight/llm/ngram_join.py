@@ -40,25 +40,24 @@ FACTORS = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9,
 
 
 class WordHashes(dict):
-    """64-bit hashes of words, each computed once until the dictionary is full."""
+    """64-bit hashes of one task's words; 40 MB at most, since long words are not kept."""
 
     def __missing__(self, word: bytes) -> int:
-        if len(self) > 1_000_000:
-            self.clear()
-        value = self[word] = xxhash.xxh3_64_intdigest(word)
+        value = xxhash.xxh3_64_intdigest(word)
+        if len(word) <= 64:
+            if len(self) > 250_000:
+                self.clear()
+            self[word] = value
         return value
 
 
-HASHES = WordHashes()
-
-
 def _mix(h: np.ndarray) -> np.ndarray:
     h = (h ^ (h >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)
     h = (h ^ (h >> np.uint64(27))) * np.uint64(0x94D049BB133111EB)
     return h ^ (h >> np.uint64(31))
 
 
-def shingles(text: str | None) -> np.ndarray:
+def shingles(text: str | None, hashes: WordHashes) -> np.ndarray:
     """Sorted distinct hashes of the five-word shingles, A-Z lower-cased.
 
     A text with fewer words has its whole sequence as its only shingle; one
@@ -67,7 +66,7 @@ def shingles(text: str | None) -> np.ndarray:
     words = (text or "").encode("utf-8", "surrogatepass").lower().split()
     if not words:
         return np.zeros(0, np.uint64)
-    h = np.fromiter(map(HASHES.__getitem__, words), np.uint64, len(words))
+    h = np.fromiter(map(hashes.__getitem__, words), np.uint64, len(words))
     span = min(WORDS, len(h))
     total = np.full(len(h) - span + 1, span, np.uint64)
     for i in range(span):
@@ -84,17 +83,20 @@ def _binary(arrays: list[np.ndarray]) -> pa.Array:
     return pa.array([a.tobytes() for a in arrays], pa.binary())
 
 
-TILES = "tile long, block int, docs binary, counts binary, grams binary, seen binary"
+TILES = "tile long, block int, docs binary, owners binary, grams binary, seen binary"
+TILE_DOCS = 4096  # an owner, the document's place in its run, fits in two bytes
 
 
-def _tile_rows(tile, block, docs, counts, grams, seen) -> pa.RecordBatch:
-    columns = [pa.array(tile, pa.int64()), pa.array(block, pa.int32()), *map(_binary, (docs, counts, grams, seen))]
-    return pa.record_batch(columns, ["tile", "block", "docs", "counts", "grams", "seen"])
+def _tile_rows(tile, block, docs, owners, grams, seen) -> pa.RecordBatch:
+    columns = [pa.array(tile, pa.int64()), pa.array(block, pa.int32()), *map(_binary, (docs, owners, grams, seen))]
+    return pa.record_batch(columns, ["tile", "block", "docs", "owners", "grams", "seen"])
 
 
 def incidence_tiles(docs: DataFrame, blocks: int, id_col: str, text_col: str) -> DataFrame:
     """The incidence matrix in tiles; one tile of each run also lists its documents.
 
+    Tiles without shingles are left out, and a tile's size follows from its
+    shingles alone, so that the matrix grows in proportion to the texts.
     ``docs`` holds id, whether it is null, set size and set digest per document.
     """
     nothing = np.zeros(0, np.int64)
@@ -110,27 +112,27 @@ def incidence_tiles(docs: DataFrame, blocks: int, id_col: str, text_col: str) ->
                 np.array(digest, np.uint64).view(np.int64),
             ]
         )
-        grams, owner = np.concatenate(sets), np.repeat(np.arange(len(sets)), sizes)
+        grams, owner = np.concatenate(sets), np.repeat(np.arange(len(sets), dtype=np.uint16), sizes)
         block = ((grams >> np.uint64(32)) * np.uint64(blocks) >> np.uint64(32)).astype(np.int32)
         order = np.argsort(block, kind="stable")
-        ends = np.searchsorted(block[order], np.arange(1, blocks))
-        parts, owners = np.split(grams[order].astype(np.uint32), ends), np.split(owner[order], ends)
-        counts = [np.bincount(o, minlength=len(sets)).astype(np.uint32) for o in owners]
-        listed = [about if b == tile % blocks else nothing for b in range(blocks)]
-        return _tile_rows([tile] * blocks, np.arange(blocks), listed, counts, parts, [nothing] * blocks)
+        grams, owner, block = grams[order].astype(np.uint32), owner[order], block[order]
+        used = np.union1d(block, [tile % blocks])
+        ends = np.searchsorted(block, used[1:])
+        listed = [about if b == tile % blocks else nothing for b in used.tolist()]
+        return _tile_rows([tile] * len(used), used, listed, np.split(owner, ends), np.split(grams, ends), [nothing] * len(used))
 
     def tiles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tile = TaskContext.get().partitionId() << 32
         ids: list[int | None] = []
         sets: list[np.ndarray] = []
-        held = 0
+        held, hashes = 0, WordHashes()
         for batch in batches:
             for doc_id, text in zip(batch["id"].to_pylist(), batch["text"]):
                 value = text.as_py()
                 ids.append(doc_id)
-                sets.append(shingles(value))
+                sets.append(shingles(value, hashes))
                 held += len(value or "")
-                if held >= TILE_TEXT or len(ids) >= 4096:
+                if held >= TILE_TEXT or len(ids) >= TILE_DOCS:
                     yield run(tile, ids, sets)
                     tile, ids, sets, held = tile + 1, [], [], 0
         if ids:
@@ -149,12 +151,10 @@ def _shared_grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
     _, place, count = np.unique(np.concatenate(grams), return_inverse=True, return_counts=True)
     seen = np.split(count[place].astype(np.uint32), np.cumsum([len(g) for g in grams])[:-1])
     for tile, gram, times in zip(tiles, grams, seen):
-        counts, shared = np.frombuffer(tile["counts"], np.uint32), times > 1
-        owner = np.repeat(np.arange(len(counts)), counts)[shared]
-        kept = np.bincount(owner, minlength=len(counts)).astype(np.uint32)
+        owner, shared = np.frombuffer(tile["owners"], np.uint16), times > 1
         docs = np.frombuffer(tile["docs"], np.int64)
         if shared.any() or len(docs):
-            yield _tile_rows([tile["tile"]], [tile["block"]], [docs], [kept], [gram[shared]], [times[shared]])
+            yield _tile_rows([tile["tile"]], [tile["block"]], [docs], [owner[shared]], [gram[shared]], [times[shared]])
 
 
 def _candidates(percent: int):
@@ -164,7 +164,7 @@ def _candidates(percent: int):
         rows = table.to_pylist()
         about = next(np.frombuffer(r["docs"], np.int64).reshape(-1, 4) for r in rows if r["docs"])
         grams = [np.frombuffer(r["grams"], np.uint32).astype(np.int64) | r["block"] << 32 for r in rows]
-        owner = [np.repeat(np.arange(len(about)), np.frombuffer(r["counts"], np.uint32)) for r in rows]
+        owner = [np.frombuffer(r["owners"], np.uint16) for r in rows]
         seen = np.concatenate([np.frombuffer(r["seen"], np.uint32) for r in rows])
         gram, owner = np.concatenate(grams), np.concatenate(owner)
         order = np.lexsort((gram, seen, owner))
@@ -299,12 +299,14 @@ def drop_near_copies(docs: DataFrame, percent: int = 75, id_col: str = "doc_id",
     with other texts are judged each for itself, and of near copies one stays. Rows
     with a null id always stay.
     """
-    numbered = materialize(docs.withColumn("_row", F.monotonically_increasing_id()), "numbered-documents")
-    found = near_copies(numbered, percent, "_row", text_col).where("doc_id <> component_id")
-    linked = materialize(found.select(F.col("doc_id").alias("_row"), "component_id"), "near-copies")
-    firsts = linked.select(F.col("component_id").alias("_row"), "component_id").distinct()
-    ids = numbered.select("_row", F.col(id_col).alias("_id")).where("_id IS NOT NULL")
-    members = materialize(linked.unionByName(firsts).join(ids, "_row"), "near-copy-ids")
-    kept = members.groupBy("component_id").agg(F.min(F.struct("_id", "_row")).alias("first")).select("first._row")
-    dropped = members.select("_row").join(kept, "_row", "left_anti")
-    return numbered.join(dropped, "_row", "left_anti").select(*docs.columns)
+    numbered = docs.select(F.struct(*docs.columns).alias("doc"), F.monotonically_increasing_id().alias("row"))
+    numbered = materialize(numbered, "numbered-documents")
+    texts = numbered.select("row", F.col("doc")[text_col].alias("text"))
+    found = near_copies(texts, percent, "row", "text").where("doc_id <> component_id")
+    linked = materialize(found.select(F.col("doc_id").alias("row"), "component_id"), "near-copies")
+    firsts = linked.select(F.col("component_id").alias("row"), "component_id").distinct()
+    ids = numbered.select("row", F.col("doc")[id_col].alias("id")).where("id IS NOT NULL")
+    members = materialize(linked.unionByName(firsts).join(ids, "row"), "near-copy-ids")
+    kept = members.groupBy("component_id").agg(F.min(F.struct("id", "row")).alias("first")).select("first.row")
+    dropped = members.select("row").join(kept, "row", "left_anti")
+    return numbered.join(dropped, "row", "left_anti").select("doc.*")

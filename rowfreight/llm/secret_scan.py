@@ -142,14 +142,15 @@ def find_secrets(
     """
     cols = [c for c in docs.columns if c != "secrets"]
     kinds = [r.kind for r in rules if trigram_query(r.pattern)]
-    out = docs.select(*cols, F.bitmap_bucket_number(id_col).alias("_bucket"), F.bitmap_bit_position(id_col).alias("_bit"))
+    place = (F.bitmap_bucket_number(id_col).alias("_bucket"), F.bitmap_bit_position(id_col).alias("_bit"))
+    out = docs.select(F.struct(*cols).alias("doc"), F.col(text_col).alias("text"), *place)
     if kinds:
         postings = materialize(candidate_postings(docs, rules, id_col, text_col), "postings")
         by_bucket = postings.groupBy(F.col("bucket").alias("_bucket")).agg(
             *[F.first(F.when(F.col("kind") == k, F.col("bits")), ignorenulls=True).alias(f"_may_{k}") for k in kinds]
         )
         out = out.join(config_side(materialize(by_bucket, "candidates")), "_bucket", "left")
-    text, found = F.col(text_col), []
+    text, found = F.col("text"), []
     for rank, rule in enumerate(rules):
         match = F.rlike(text, F.lit(rule.pattern))
         if rule.kind in kinds:
@@ -157,4 +158,4 @@ def find_secrets(
             bit = F.getbit(F.conv(F.hex(byte), 16, 10).cast("int"), (F.col("_bit") % 8).cast("int"))
             match = (F.col("_bucket").isNull() | (F.coalesce(bit, F.lit(0)) == 1)) & match
         found.append(F.when(match, _spans(text, rule, rank)).otherwise(F.expr(f"CAST(array() AS {SPANS})")))
-    return out.select(*cols, F.array_sort(reduce(lambda a, b: F.concat(a, b), found)).alias("secrets"))
+    return out.select("doc.*", F.array_sort(reduce(lambda a, b: F.concat(a, b), found)).alias("secrets"))

@@ -38,7 +38,8 @@ def shuffle_into_shards(
 
     Adds ``slot`` (the row's place in its shard, from 0 without gaps) and
     ``shard``; columns of ``docs`` with these names are replaced. All rows are
-    written, null ids and texts and repeated rows too. A rerun over the same
+    written, null ids and texts and repeated rows too; rows equal in id and
+    text share a bucket. A rerun over the same
     rows gives the same shards. An empty table gives an empty result.
     Without ``path`` a new folder below the checkpoint folder is taken.
     """
@@ -57,8 +58,8 @@ def shuffle_into_shards(
     starts = materialize(
         counts.select("_bucket", F.coalesce(F.sum("_n").over(order), F.lit(0)).alias("_start")), "bucket-starts"
     )
-    tagged = docs.select(*cols, bucket.alias("_bucket"), spread.alias("_spread"))
-    tagged = tagged.join(config_side(starts), "_bucket").select(*cols, "_bucket", "_start", "_spread")
+    tagged = docs.select(F.struct(*cols).alias("doc"), bucket.alias("_bucket"), spread.alias("_spread"))
+    tagged = tagged.join(config_side(starts), "_bucket").select("doc", "_bucket", "_start", "_spread")
     schema = docs.select(*cols, F.lit(0).cast("long").alias("slot"), F.lit(0).alias("shard")).schema
 
     def shuffle_bucket(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -73,7 +74,8 @@ def shuffle_into_shards(
         place = start + np.arange(len(order), dtype=np.int64)
         shard = place * shards // rows
         slot = place - -(-shard * rows // shards)
-        out = table.select(cols).take(pa.array(order))
+        rows_of = pa.Table.from_batches([pa.RecordBatch.from_struct_array(c) for c in table["doc"].chunks])
+        out = rows_of.take(pa.array(order))
         out = out.append_column("slot", pa.array(slot)).append_column("shard", pa.array(shard.astype(np.int32)))
         yield from out.to_batches(max_chunksize=1000)
 

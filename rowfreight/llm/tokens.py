@@ -47,13 +47,14 @@ class WordEncoder:
         self._spaced = bool(self.ids_of(" a") != self.ids_of("a"))
         self._max_words = max_words
         self._known: dict[str, bytes] = {}
+        self._letters = 0  # in the words that are kept
 
     def ids_of(self, text: str) -> bytes:
         return array("I", self._tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
 
     def _look_up(self, words: list[str]) -> list[bytes]:
-        if len(self._known) > self._max_words:
-            self._known = {}
+        if len(self._known) > self._max_words or self._letters > 32 * self._max_words:
+            self._known, self._letters = {}, 0
         known = self._known
         new = [w for w in words if w not in known]
         stems = [s if (s := w.rstrip(".,"))[-1:].isalnum() and s[-1].isascii() else w for w in new]
@@ -62,6 +63,7 @@ class WordEncoder:
         found = self._tokenizer.encode_batch_fast(unknown, add_special_tokens=False)
         known.update((w, array("I", e.ids).tobytes()) for w, e in zip(unknown, found))
         known.update((w, known[s] + known[t]) for w, s, t in zip(new, stems, tails) if t)
+        self._letters += sum(map(len, new))
         return [known[w] for w in words]
 
     def _has_special(self, text: str) -> bool:

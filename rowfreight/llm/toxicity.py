@@ -140,7 +140,10 @@ def train_chain(
             features, row = _ragged(table["words"].chunk(0))
             truth = np.array(table["truth"].to_pylist(), dtype=np.float64)
             models = fit_chain(features, row, truth, table["fold"].to_numpy(), folds)
+            del table, features, row, truth
+            held.clear()
             yield pa.record_batch([pa.array([models.astype("<f4").tobytes()], pa.binary())], ["models"])
+            pa.default_memory_pool().release_unused()  # the worker lives on, and needs far less from here on
 
     ship_package(docs.sparkSession)
     found = rows.repartition(1).mapInArrow(fit, "models binary").collect()
@@ -158,7 +161,8 @@ def score_documents(
     """``docs`` with one probability column ``p_<category>`` for each category.
 
     Whole texts are scored; a null or empty text has no words and gets the
-    models' constant. Columns of ``docs`` with the new names are replaced.
+    models' constant; repeated rows are each scored. Columns of ``docs`` with
+    the new names are replaced.
     """
     names = [f"p_{c}" for c in categories]
     cols = [c for c in docs.columns if c not in names]
@@ -176,5 +180,5 @@ def score_documents(
         return pa.array(list(flat), pa.list_(pa.float64()))
 
     ship_package(docs.sparkSession)
-    scored = docs.select(*cols, probabilities(hashed_words(F.col(text_col))).alias("_p"))
-    return scored.select(*cols, *[F.col("_p")[i].alias(n) for i, n in enumerate(names)])
+    scored = docs.select(F.struct(*cols).alias("doc"), probabilities(hashed_words(F.col(text_col))).alias("p"))
+    return scored.select("doc.*", *[F.col("p")[i].alias(n) for i, n in enumerate(names)])
