@@ -9,6 +9,7 @@ All stages but the last return the columns of ``documents``.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from rowfreight.llm import exact_dedup, mixing, ngram_join, packing
 from rowfreight.llm.queries import SOURCE_WEIGHTS, tokenizer, with_toxicity
@@ -21,7 +22,8 @@ SEQUENCE_DOCUMENTS = 16
 
 def clean_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Toxic documents go; the classifier is trained on the folder's labels."""
-    return with_toxicity(spark, docs, sf_dir).where("NOT is_toxic").select(*docs.columns)
+    whole = docs.select("text", F.struct(*docs.columns).alias("doc"))
+    return with_toxicity(spark, whole, sf_dir).where("NOT is_toxic").select("doc.*")
 
 
 def distinct_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
