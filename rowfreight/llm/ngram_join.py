@@ -30,6 +30,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rowfreight.llm.components import connected_components
+from rowfreight.llm.workers import frugal
 from rowfreight.session import materialize, ship_package
 
 WORDS = 5
@@ -139,7 +140,7 @@ def incidence_tiles(docs: DataFrame, blocks: int, id_col: str, text_col: str) ->
             yield run(tile, ids, sets)
 
     rows = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
-    return rows.mapInArrow(tiles, TILES)
+    return rows.mapInArrow(frugal(tiles), TILES)
 
 
 def _shared_grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -244,7 +245,7 @@ def near_copies(
     text_bytes = docs.agg(F.coalesce(F.sum(F.octet_length(text_col)), F.lit(0))).first()[0]
     blocks = max(16, -(-text_bytes // BLOCK_TEXT))
     tiles = incidence_tiles(docs, blocks, id_col, text_col)
-    shared = materialize(tiles.repartitionById(blocks, F.col("block")).mapInArrow(_shared_grams, TILES), "shared-grams")
+    shared = materialize(tiles.repartitionById(blocks, F.col("block")).mapInArrow(frugal(_shared_grams), TILES), "shared-grams")
 
     def listed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

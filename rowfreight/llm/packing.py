@@ -67,6 +67,7 @@ def pack_documents(
     id_col: str = "doc_id",
     text_col: str = "text",
     group_documents: int = 4096,
+    max_words: int = 1_000_000,
 ) -> DataFrame:
     """One row per piece: ``doc_id, piece, start, length, ids, sequence_id, offset``.
 
@@ -75,6 +76,8 @@ def pack_documents(
     sequences and a last shorter piece. ``ids`` holds the piece's ids as
     little-endian unsigned 32-bit integers. Rows with null or repeated ids
     are packed like any other. An empty table gives an empty result.
+    ``max_words`` is how many distinct words a worker remembers the ids of:
+    fewer take less memory and more time.
     """
     if min(room.tokens, room.documents) < 1 or room.attention < room.tokens**2:
         raise ValueError("a sequence must be able to hold one piece of full length")
@@ -87,7 +90,7 @@ def pack_documents(
     )
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words = encoder(tokenizer)
+        words = encoder(tokenizer, max_words=max_words)
         end = np.array([end_id], dtype="<u4").tobytes()
         for batch in batches:
             for at in range(0, batch.num_rows, 2048):

@@ -15,13 +15,14 @@ import re
 from array import array
 from collections.abc import Sequence
 from functools import lru_cache
-from itertools import compress, pairwise
+from itertools import batched, compress, pairwise
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
+WORDS_AT_ONCE = 4096  # the tokenizer returns far more than the ids of each
 WORD_LISTS = pa.large_list(pa.large_string())
 
 # A space that another white space or the end of the text follows belongs to
@@ -60,8 +61,9 @@ class WordEncoder:
         stems = [s if (s := w.rstrip(".,"))[-1:].isalnum() and s[-1].isascii() else w for w in new]
         tails = [w[len(s) :] for w, s in zip(new, stems)]
         unknown = [w for w in {*stems, *tails} if w not in known]
-        found = self._tokenizer.encode_batch_fast(unknown, add_special_tokens=False)
-        known.update((w, array("I", e.ids).tobytes()) for w, e in zip(unknown, found))
+        for some in batched(unknown, WORDS_AT_ONCE):
+            found = self._tokenizer.encode_batch_fast(list(some), add_special_tokens=False)
+            known.update((w, array("I", e.ids).tobytes()) for w, e in zip(some, found))
         known.update((w, known[s] + known[t]) for w, s, t in zip(new, stems, tails) if t)
         self._letters += sum(map(len, new))
         return [known[w] for w in words]
@@ -97,6 +99,6 @@ class WordEncoder:
 
 
 @lru_cache(maxsize=4)
-def encoder(path: str, plain_specials: bool = False) -> WordEncoder:
-    """One encoder per worker process; reused workers keep their words."""
-    return WordEncoder(path, plain_specials)
+def encoder(path: str, plain_specials: bool = False, max_words: int = 1_000_000) -> WordEncoder:
+    """One encoder per worker process; reused workers keep their words (about 300 bytes each)."""
+    return WordEncoder(path, plain_specials, max_words)

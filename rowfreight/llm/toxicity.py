@@ -19,6 +19,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from rowfreight.llm.workers import frugal
 from rowfreight.session import ship_package
 
 FEATURES = 1 << 18
@@ -140,13 +141,10 @@ def train_chain(
             features, row = _ragged(table["words"].chunk(0))
             truth = np.array(table["truth"].to_pylist(), dtype=np.float64)
             models = fit_chain(features, row, truth, table["fold"].to_numpy(), folds)
-            del table, features, row, truth
-            held.clear()
             yield pa.record_batch([pa.array([models.astype("<f4").tobytes()], pa.binary())], ["models"])
-            pa.default_memory_pool().release_unused()  # the worker lives on, and needs far less from here on
 
     ship_package(docs.sparkSession)
-    found = rows.repartition(1).mapInArrow(fit, "models binary").collect()
+    found = rows.repartition(1).mapInArrow(frugal(fit), "models binary").collect()
     width = FEATURES + len(categories)
     if not found:
         models = np.zeros((len(categories), width), dtype=np.float32)
