@@ -18,6 +18,8 @@ from rowfreight.tables import read
 
 # Bounds how many unrelated texts share one sequence.
 SEQUENCE_DOCUMENTS = 16
+# Workers still hold memory of earlier stages, so the last one remembers fewer words than it could.
+REMEMBERED_WORDS = 200_000
 
 
 def clean_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -44,7 +46,7 @@ def mixed_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
 def training_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Pieces of documents, as token ids, with their places in sequences of 2,048 tokens and at most 16 pieces."""
     room = packing.Capacity(documents=SEQUENCE_DOCUMENTS)
-    return packing.pack_documents(docs, tokenizer("word_bpe_49k.json"), room=room)
+    return packing.pack_documents(docs, tokenizer("word_bpe_49k.json"), room=room, max_words=REMEMBERED_WORDS)
 
 
 STAGES = [
