@@ -11,6 +11,8 @@ from pyspark.sql import functions as F
 
 from rowfreight import tables
 from rowfreight.operators import sync as S
+from rowfreight.operators.target_store import TargetStore
+from rowfreight.session import scratch_path
 
 
 def _export(spark: SparkSession, folder: str) -> DataFrame:
@@ -63,9 +65,11 @@ def sync_key_quality(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def sync_export_job(spark: SparkSession, folder: str, on_conflict: str = "skip") -> DataFrame:
-    """What the sync does to every export row under the conflict rule."""
-    acts = S.export_actions(_export(spark, folder), _target(spark, folder), on_conflict)
-    return acts.select("row_id", "external_id", "action", "error")
+    """The export synced into a new version of the target: what happened to every export row."""
+    store = TargetStore(spark, scratch_path(spark, "target"))
+    store.publish(_target(spark, folder).select("external_id", *S.VALUE_COLUMNS))
+    store.sync(_export(spark, folder), on_conflict)
+    return store.read("actions").select("row_id", "external_id", "action", "error")
 
 
 def approx_distinct_keys(spark: SparkSession, folder: str) -> DataFrame:

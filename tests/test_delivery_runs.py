@@ -9,7 +9,8 @@ from rowfreight import tables
 from rowfreight.operators import delivery as D
 from rowfreight.plans import delivery_runs as R
 from rowfreight.plans import reporting
-from rowfreight.plans.migrate import Inputs, migrate_csv_job
+from rowfreight.plans.api_runs import deliver_api_job
+from rowfreight.plans.migrate import Inputs, migrate_api_job, migrate_csv_job
 from rowfreight.session import scratch_path
 
 
@@ -80,6 +81,26 @@ def test_outcomes_follow_the_recorded_replies(spark, data_root, size):
     assert len(got) == len(want) and set(got) == want
 
 
+def test_api_outcomes_follow_the_recorded_replies(spark, data_root):
+    folder = f"{data_root}/sf0.01"
+    most = {j.job_id: j.max_retries or 3 for j in tables.read(spark, folder, "jobs").collect()}
+    answers = {}
+    for r in tables.read(spark, folder, "api_job_replies").collect():
+        answers.setdefault(r.idempotency_key, {})[r.reply_no] = r
+    want, batches = [], {}
+    for r in migrate_api_job(spark, folder).collect():
+        if r.outcome == "batched":
+            batches.setdefault((r.job_id, r.batch_number), []).append((r.record_index, r.chain_id))
+        else:
+            want.append((r.job_id, r.chain_id, r.record_index, None, r.outcome, r.error))
+    for (job, number), records in batches.items():
+        _, reply = _walk(answers.get(f"{job}/run-1/{number}", {}), most[job])
+        for (i, chain), fate in zip(sorted(records), _fates(reply, len(records))):
+            want.append((job, chain, i, number, *fate))
+    got = [tuple(r) for r in deliver_api_job(spark, folder).collect()]
+    assert sorted(got, key=repr) == sorted(want, key=repr)
+
+
 def test_resumed_and_replayed_batches_follow_the_recorded_replies(spark, data_root):
     folder = f"{data_root}/sf0.01"
     jobs = {j.job_id: j for j in tables.read(spark, folder, "jobs").collect()}
@@ -142,6 +163,9 @@ def test_a_stopped_run_resumes_and_balances(spark, small):
     assert R.sent_outcomes(receipts).where("outcome = 'loaded'").count() == accepted
     balance = reporting.reconciled_runs(log.runs(), receipts).collect()
     assert all(r.balanced for r in balance) and sum(r.loaded for r in balance) == accepted
+    assert spark.read.json(f"{log.folder}/audit_log").count() == log.read("audit_events").count()
+    rejects = spark.read.parquet(f"{log.folder}/dead_letters")
+    assert rejects.count() == migrate_csv_job(spark, small).where("outcome = 'rejected'").count()
     events = log.read("audit_events").where("type = 'batch_complete'")
     assert events.agg(F.sum("success_count")).first()[0] == sum(
         r.loaded for r in balance if "resumed" in r.run_id)
