@@ -28,9 +28,11 @@ DEFAULT_REMOVE = ["password_hash", "phone"]
 class Inputs:
     """The service's tables in one folder, read lazily and shared by the steps."""
 
-    def __init__(self, spark: SparkSession, folder: str):
+    def __init__(self, spark: SparkSession, folder: str, element_texts: bool = False):
+        """``element_texts`` is for steps that print nested REST values in their source's key order."""
         self.spark = spark
         self.folder = folder
+        self.element_texts = element_texts
         self._parsed: ParsedCsv | None = None
         self._pages: DataFrame | None = None
 
@@ -54,7 +56,7 @@ class Inputs:
     @property
     def pages(self) -> DataFrame:
         if self._pages is None:
-            self._pages = R.stored_chain_pages(self.table("api_pages"), self.jobs)
+            self._pages = R.stored_chain_pages(self.table("api_pages"), self.jobs, self.element_texts)
         return self._pages
 
 
@@ -81,9 +83,16 @@ def rest_mapped(inp: Inputs) -> DataFrame:
         "chain_id",
         "record_index",
         F.col("entries").alias("rec"),
+        "text",
         F.when(F.col("duplicate_keys"), F.lit(M.DUPLICATE_KEY)).alias("parse_error"),
     )
-    return M.apply_mapping(recs, inp.jobs, inp.field_maps, M.VARIANT_FORM, pre_error="parse_error")
+    mapped = M.apply_mapping(recs, inp.jobs, inp.field_maps, M.VARIANT_FORM, pre_error="parse_error")
+
+    def printed(target: Column, value: Column) -> Column:
+        source = F.get(F.filter("winners", lambda m: m["target"] == target), 0)["source"]
+        return R.text_in_source_order(value, R.written_value(F.col("text"), source))
+
+    return mapped.withColumn("mapped", F.transform_values("values", printed))
 
 
 def mapped_records(inp: Inputs) -> DataFrame:
@@ -94,7 +103,7 @@ def mapped_records(inp: Inputs) -> DataFrame:
 
 def map_fields(spark: SparkSession, folder: str) -> DataFrame:
     """Each job's field mapping applied to its CSV and REST records."""
-    return mapped_records(Inputs(spark, folder))
+    return mapped_records(Inputs(spark, folder, element_texts=True))
 
 
 def _mapping_rows(df: DataFrame, form: M.ValueForm) -> DataFrame:
@@ -185,20 +194,20 @@ def unmapped_fields(spark: SparkSession, folder: str) -> DataFrame:
 def keep_fields(spark: SparkSession, folder: str, keep: list[str] | None = None) -> DataFrame:
     """Accepted records restricted to the ``keep`` names."""
     keep = DEFAULT_KEEP if keep is None else keep
-    df = mapped_records(Inputs(spark, folder)).where(F.col("error").isNull())
+    df = mapped_records(Inputs(spark, folder, element_texts=True)).where(F.col("error").isNull())
     return df.select("job_id", "record_index", M.keep_fields(F.col("mapped"), keep).alias("fields"))
 
 
 def remove_fields(spark: SparkSession, folder: str, remove: list[str] | None = None) -> DataFrame:
     """Accepted records without the ``remove`` names (sensitive fields)."""
     remove = DEFAULT_REMOVE if remove is None else remove
-    df = mapped_records(Inputs(spark, folder)).where(F.col("error").isNull())
+    df = mapped_records(Inputs(spark, folder, element_texts=True)).where(F.col("error").isNull())
     return df.select("job_id", "record_index", M.remove_fields(F.col("mapped"), remove).alias("fields"))
 
 
 def transform_chain(spark: SparkSession, folder: str) -> DataFrame:
     """map, remove ['password_hash'], keep the job's targets; plus the all-or-nothing flag."""
-    inp = Inputs(spark, folder)
+    inp = Inputs(spark, folder, element_texts=True)
     df = mapped_records(inp)
     targets = inp.field_maps.groupBy("job_id").agg(
         F.array_distinct(F.collect_list("target_field")).alias("targets")
@@ -330,7 +339,7 @@ def migrate_api_job(spark: SparkSession, folder: str) -> DataFrame:
 
 def nested_resolution(inp: Inputs) -> DataFrame:
     """Dotted mapping sources resolved against REST records: literal key first, else the path."""
-    recs = R.indexed_chain_records(inp.pages).select("job_id", "record_index", "obj", "entries")
+    recs = R.indexed_chain_records(inp.pages).select("job_id", "record_index", "obj", "entries", "text")
     dotted = inp.field_maps.where(F.col("source_field").contains(".")).select(
         "job_id", "source_field"
     ).distinct()
@@ -344,18 +353,20 @@ def nested_resolution(inp: Inputs) -> DataFrame:
         F.when(literal, F.try_element_at(F.col("entries"), F.col("source_field")))
         .when(walked["err"].isNull(), walked["v"])
     )
+    steps = F.when(literal, F.array("source_field")).otherwise(R.path_steps(F.col("source_field")))
+    written = F.aggregate(steps, F.col("text"), R.written_value)
     return df.select(
         "job_id",
         "record_index",
         "source_field",
         resolved.alias("resolved_by"),
-        M.VARIANT_FORM.to_text(value).alias("value"),
+        R.text_in_source_order(value, written).alias("value"),
     )
 
 
 def map_nested_fields(spark: SparkSession, folder: str) -> DataFrame:
     """Dotted sources such as company.name: a literal key of that name wins, else the nested path."""
-    return nested_resolution(Inputs(spark, folder))
+    return nested_resolution(Inputs(spark, folder, element_texts=True))
 
 
 def reject_reason(error: Column) -> Column:

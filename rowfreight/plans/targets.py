@@ -121,7 +121,7 @@ def merged_by_email(records: DataFrame) -> DataFrame:
 
 def consolidate_sources(spark: SparkSession, folder: str) -> DataFrame:
     """Accepted records of all CSV and REST jobs, one per target entity and email address."""
-    inp = Inputs(spark, folder)
+    inp = Inputs(spark, folder, element_texts=True)
     cols = ["job_id", "record_index", "mapped"]
     csv = csv_job_records(inp).where(F.col("error").isNull()).select(*cols)
     rest = rest_mapped(inp).where(F.col("error").isNull()).join(config_side(valid_jobs(inp, "restapi")), "job_id")

@@ -119,6 +119,21 @@ def json_text_at(text: Column, path: Column) -> Column:
     return F.call_function("get_json_object", text, path)
 
 
+def written_value(text: Column, key: Column) -> Column:
+    """The text under ``key`` of a JSON object's own ``text``; of a repeated key, the last."""
+    entries = F.map_entries(F.from_json(text, "map<string,string>"))
+    return F.try_element_at(F.filter(entries, lambda e: e["key"] == key), F.lit(-1))["value"]
+
+
+def text_in_source_order(value: Column, written: Column) -> Column:
+    """Text form of a parsed value; arrays and objects keep the key order of ``written``, their source text.
+
+    Parsed objects hold their keys sorted, so only the source text has their order.
+    """
+    nested = variant_kind(value).isin("array", "object")
+    return F.when(nested, F.coalesce(json_text_at(written, F.lit("$")), variant_text(value))).otherwise(variant_text(value))
+
+
 def unwrapped_pages(api_pages: DataFrame, jobs: DataFrame) -> DataFrame:
     """Pages of REST jobs with ``arr`` (the record array), ``unwrap_err``,
     ``source_key`` and ``objects`` (object elements with their position).
@@ -269,7 +284,8 @@ def chain_pages(api_pages: DataFrame, jobs: DataFrame) -> DataFrame:
     """Pages of every chain with the facts its end rule needs.
 
     ``used_copy`` is false for the second copy of a request; ``stop`` marks a
-    page that ends the chain and ``fail_reason`` a page that fails it.
+    page that ends the chain and ``fail_reason`` a page that fails it. ``texts``
+    holds the elements' own texts where an object has nested values.
     """
     pages = unwrapped_pages(api_pages, jobs)
     first_copy = Window.partitionBy("chain_id", "request_seq").orderBy("page_id")
@@ -307,15 +323,26 @@ def chain_pages(api_pages: DataFrame, jobs: DataFrame) -> DataFrame:
         .when(F.col("paging") == "cursor", (F.col("n_obj") == 0) | F.col("next_cursor").isNull())
         .otherwise(F.lit(True))
     )
+    has_nested = F.exists(
+        "objects",
+        lambda o: F.exists(F.map_values(o["entries"]), lambda v: variant_kind(v).isin("array", "object")),
+    )
+    texts = F.from_json(json_text_at(F.col("body"), F.col("array_path")), "array<string>")
+    pages = pages.withColumn("texts", F.when(has_nested, texts))
     return pages.withColumn("fail_reason", F.when(F.col("used_copy"), fail)).withColumn(
         "stop", F.col("used_copy") & (F.coalesce(stop, F.lit(False)) | F.col("fail_reason").isNotNull())
     )
 
 
-def stored_chain_pages(api_pages: DataFrame, jobs: DataFrame) -> DataFrame:
+def stored_chain_pages(api_pages: DataFrame, jobs: DataFrame, element_texts: bool = False) -> DataFrame:
     """:func:`chain_pages` written once below the checkpoint folder, without
-    the raw bodies, since every chain report reads it several times."""
+    the raw bodies, since every chain report reads it several times.
+
+    Only reports that print nested values need ``element_texts``.
+    """
     pages = chain_pages(api_pages, jobs).drop("body", "doc", "arr")
+    if not element_texts:
+        pages = pages.withColumn("texts", F.lit(None).cast("array<string>"))
     return materialize(pages, "chain-pages")
 
 
@@ -420,7 +447,8 @@ def rest_cursor_pages(spark: SparkSession, folder: str) -> DataFrame:
 def indexed_chain_records(pages: DataFrame) -> DataFrame:
     """Chain records with ``record_index``: numbered from 0 per job by chain,
     request and array position. Page starts come from a two-level prefix sum
-    over the pages, so no job is numbered by a single task."""
+    over the pages, so no job is numbered by a single task. ``text`` is the
+    record's own text, where its page has one."""
     status = chain_status(pages)
     used = chain_pages_used(pages, status).where(F.col("reason").isNull())
     used = exclusive_prefix_sum(
@@ -431,8 +459,9 @@ def indexed_chain_records(pages: DataFrame) -> DataFrame:
         F.coalesce(F.col("n_obj"), F.lit(0)),
         "page_base",
     )
-    recs = explode_objects(used, "job_id", "chain_id", "page_id", "request_seq", "page_base")
-    return recs.withColumn("record_index", F.col("page_base") + F.col("ordinal")).drop("page_base")
+    recs = explode_objects(used, "job_id", "chain_id", "page_id", "request_seq", "page_base", "texts")
+    recs = recs.withColumn("text", F.get("texts", F.col("element_no")))
+    return recs.withColumn("record_index", F.col("page_base") + F.col("ordinal")).drop("page_base", "texts")
 
 
 def json_records(pages: DataFrame) -> DataFrame:
