@@ -13,50 +13,7 @@ from rowfreight.plans.api_runs import deliver_api_job
 from rowfreight.plans.migrate import Inputs, migrate_api_job, migrate_csv_job
 from rowfreight.session import scratch_path
 
-
-def _walk(answers, most, before=0):
-    """(attempts made, last reply) of a batch that was sent ``before`` times already."""
-    for attempt in range(1, most + 1):
-        last = answers.get(before + attempt)
-        status = last and last.http_status
-        if status is not None and (200 <= status < 300 or status in (401, 403)):
-            break
-    return attempt, last
-
-
-def _text_at(element, key):
-    value = element.get(key) if isinstance(element, dict) else None
-    return value if isinstance(value, str) else None
-
-
-def _fates(reply, n):
-    """(outcome, error) of each of a batch's n records."""
-    status = reply.http_status if reply else None
-    if status is None or not 200 <= status < 300:
-        return [("undelivered", f"Batch failed: {'no reply' if status is None else status}")] * n
-    try:
-        doc = json.loads(reply.reply_body)
-    except (TypeError, ValueError):
-        doc = None
-    doc = doc if isinstance(doc, dict) else {}
-    if isinstance(doc.get("results"), list):
-        out = []
-        for e in doc["results"][:n]:
-            ok = _text_at(e, "status") in (None, "success")
-            out.append(("loaded", None) if ok else ("failed", _text_at(e, "error") or "Unknown error"))
-        return out + [("unaccounted", None)] * (n - len(out))
-    if isinstance(doc.get("errors"), list):
-        named = {}
-        for e in doc["errors"]:
-            at = e.get("index") if isinstance(e, dict) else None
-            at = at if type(at) is int and at >= 0 else 0
-            if at < n:
-                named.setdefault(at, _text_at(e, "error") or "Unknown error")
-        created = doc.get("created")
-        created = created if type(created) is int and created >= 0 else 0
-        rest = "loaded" if created >= n - len(named) else "unaccounted"
-        return [("failed", named[i]) if i in named else (rest, None) for i in range(n)]
-    return [("loaded", None)] * n
+from reply_oracle import fates, walk
 
 
 @pytest.mark.parametrize("size", ["sf0.001", "sf0.01"])
@@ -73,8 +30,8 @@ def test_outcomes_follow_the_recorded_replies(spark, data_root, size):
         else:
             batches.setdefault((r.job_id, r.batch_number), []).append(r.record_index)
     for (job, number), indexes in batches.items():
-        _, reply = _walk(answers.get(f"{job}/run-1/{number}", {}), most[job])
-        for i, (outcome, error) in zip(sorted(indexes), _fates(reply, len(indexes))):
+        _, reply = walk(answers.get(f"{job}/run-1/{number}", {}), most[job])
+        for i, (outcome, error) in zip(sorted(indexes), fates(reply, len(indexes))):
             want.add((job, i, number, outcome, error))
     got = [tuple(r) for r in R.deliver_csv_job(spark, folder).select(
         "job_id", "record_index", "batch_number", "outcome", "error").collect()]
@@ -94,8 +51,8 @@ def test_api_outcomes_follow_the_recorded_replies(spark, data_root):
         else:
             want.append((r.job_id, r.chain_id, r.record_index, None, r.outcome, r.error))
     for (job, number), records in batches.items():
-        _, reply = _walk(answers.get(f"{job}/run-1/{number}", {}), most[job])
-        for (i, chain), fate in zip(sorted(records), _fates(reply, len(records))):
+        _, reply = walk(answers.get(f"{job}/run-1/{number}", {}), most[job])
+        for (i, chain), fate in zip(sorted(records), fates(reply, len(records))):
             want.append((job, chain, i, number, *fate))
     got = [tuple(r) for r in deliver_api_job(spark, folder).collect()]
     assert sorted(got, key=repr) == sorted(want, key=repr)
@@ -112,21 +69,21 @@ def test_resumed_and_replayed_batches_follow_the_recorded_replies(spark, data_ro
     resumed, failed, replayed = set(), {}, set()
     for (job, number), indexes in batches.items():
         replies, most = answers.get(f"{job}/run-1/{number}", {}), jobs[job].max_retries or 3
-        first, reply = _walk(replies, most)
-        fates = _fates(reply, len(indexes))
-        if fates[0][0] == "undelivered":
-            again, reply = _walk(replies, most, before=first)
+        first, reply = walk(replies, most)
+        outcomes = fates(reply, len(indexes))
+        if outcomes[0][0] == "undelivered":
+            again, reply = walk(replies, most, before=first)
             status = reply.http_status if reply else None
             resumed.add((job, number, first, again, status, status is not None and 200 <= status < 300))
-        for i, (outcome, error) in zip(sorted(indexes), fates):
+        for i, (outcome, error) in zip(sorted(indexes), outcomes):
             if outcome == "failed":
                 failed.setdefault(job, []).append((i, number, error))
     for job, records in failed.items():
         records, size = sorted(records), jobs[job].batch_size or 100
         for number, at in enumerate(range(0, len(records), size), 1):
             batch = records[at : at + size]
-            _, reply = _walk(answers.get(f"{job}/run-2/{number}", {}), jobs[job].max_retries or 3)
-            replayed |= {(job, *r, number, *fate) for r, fate in zip(batch, _fates(reply, len(batch)))}
+            _, reply = walk(answers.get(f"{job}/run-2/{number}", {}), jobs[job].max_retries or 3)
+            replayed |= {(job, *r, number, *fate) for r, fate in zip(batch, fates(reply, len(batch)))}
     assert resumed and {tuple(r) for r in R.resume_csv_job(spark, folder).collect()} == resumed
     assert replayed and {tuple(r) for r in R.replay_csv_job(spark, folder).collect()} == replayed
 
@@ -184,7 +141,7 @@ def test_bulk_sink_returns_a_receipt_per_attempt(spark, small):
     expected = set()
     for b in R.sendable_batches(R.migrated_records(inp), inp.jobs, R.FIRST_RUN).collect():
         replies = answers.get(b.idempotency_key, {})
-        for attempt in range(1, _walk(replies, b.max_attempts)[0] + 1):
+        for attempt in range(1, walk(replies, b.max_attempts)[0] + 1):
             reply = replies.get(attempt)
             expected.add((b.job_id, b.batch_number, attempt, reply and reply.http_status))
     out = R.http_bulk_sink(spark, small).collect()
