@@ -66,9 +66,11 @@ class TargetStore:
         row.withColumn("written_at", F.current_timestamp()).coalesce(1).write.mode("append").parquet(f"{self.folder}/versions")
         return number
 
-    def sync(self, export: DataFrame, rule: str) -> int:
+    def sync(self, export: DataFrame, rule: str, start: DataFrame | None = None) -> int:
         """Apply ``export`` by ``rule`` (full, skip, update or error); returns the current version.
 
+        A store without a version takes ``start`` as the target, which is read where it
+        lies and not copied. Rows taken from the export carry their ``row_id``.
         An export that the current version already holds by the same rule
         writes nothing, so a sync that is started again changes nothing.
         """
@@ -78,11 +80,10 @@ class TargetStore:
         last = self._version()
         if last and (last.rule, last.export_print) == (rule, export_print):
             return last.version
-        kept = [self.key, *S.VALUE_COLUMNS]
         if rule == FULL:
             actions = export.select("row_id", self.key, F.lit("inserted").alias("action"), F.lit(None).cast("string").alias("error"))
-            return self.publish(export.select(*kept), actions, rule, export_print)
-        target = self.read()
+            return self.publish(S.export_rows(export, self.key), actions, rule, export_print)
+        target = start if last is None and start is not None else self.read()
         actions = S.export_actions(export, target, rule, self.key).select("row_id", self.key, "action", "error")
         rows = {"skip": S.sync_skip, "update": S.sync_update, "error": lambda *a: S.sync_error(*a)[1]}[rule](export, target, self.key)
-        return self.publish(rows.select(*kept), actions, rule, export_print)
+        return self.publish(rows, actions, rule, export_print)

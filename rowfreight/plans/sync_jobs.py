@@ -2,6 +2,9 @@
 
 Each ``(spark, folder)`` function reads ``contact_export`` and
 ``target_records`` from ``folder``; the logic is :mod:`rowfreight.operators.sync`.
+Every sync writes a new version of the target, with the rejected rows and counts,
+to a :class:`~rowfreight.operators.target_store.TargetStore` below the checkpoint
+folder, and its result is read from there.
 """
 
 from __future__ import annotations
@@ -23,30 +26,44 @@ def _target(spark: SparkSession, folder: str) -> DataFrame:
     return tables.read(spark, folder, "target_records")
 
 
+def synced_store(spark: SparkSession, folder: str, rule: str) -> TargetStore:
+    """A store whose first version is the folder's target after its export was applied by ``rule``."""
+    store = TargetStore(spark, scratch_path(spark, "target"))
+    store.sync(_export(spark, folder), rule, start=_target(spark, folder))
+    return store
+
+
 def sync_full(spark: SparkSession, folder: str) -> DataFrame:
     """The new target is the export as it stands, every row kept unchanged."""
-    return _export(spark, folder).select("row_id", "external_id", *S.VALUE_COLUMNS)
+    return synced_store(spark, folder, "full").read().select("row_id", "external_id", *S.VALUE_COLUMNS)
 
 
 def sync_skip(spark: SparkSession, folder: str) -> DataFrame:
     """Insert export rows with new keys; existing target rows stay untouched."""
-    return S.sync_skip(_export(spark, folder), _target(spark, folder))
+    return synced_store(spark, folder, "skip").read()
 
 
 def sync_update(spark: SparkSession, folder: str) -> DataFrame:
     """Upsert by key, the last export row per key winning."""
-    return S.sync_update(_export(spark, folder), _target(spark, folder))
+    return synced_store(spark, folder, "update").read()
 
 
 def sync_error(spark: SparkSession, folder: str) -> DataFrame:
     """Insert new keys; reject rows whose key exists or repeats, and go on."""
-    outcome, _ = S.sync_error(_export(spark, folder), _target(spark, folder))
-    return outcome
+    actions = synced_store(spark, folder, "error").read("actions")
+    return actions.select("row_id", "external_id", F.col("action").alias("result"), "error")
 
 
 def sync_changes(spark: SparkSession, folder: str) -> DataFrame:
-    """Export keys that are new or changed since the previous target snapshot."""
-    return S.sync_changes(_export(spark, folder), _target(spark, folder))
+    """Export keys that are new or changed since the previous target snapshot.
+
+    The snapshot compared with stays in the store as version 1; version 2 has the
+    changes applied and is what the next run compares with.
+    """
+    store = TargetStore(spark, scratch_path(spark, "target"))
+    store.publish(_target(spark, folder).select("external_id", *S.VALUE_COLUMNS))
+    store.sync(_export(spark, folder), "update")
+    return S.sync_changes(_export(spark, folder), store.read(version=1))
 
 
 def dedupe_by_key(spark: SparkSession, folder: str) -> DataFrame:
@@ -66,10 +83,7 @@ def sync_key_quality(spark: SparkSession, folder: str) -> DataFrame:
 
 def sync_export_job(spark: SparkSession, folder: str, on_conflict: str = "skip") -> DataFrame:
     """The export synced into a new version of the target: what happened to every export row."""
-    store = TargetStore(spark, scratch_path(spark, "target"))
-    store.publish(_target(spark, folder).select("external_id", *S.VALUE_COLUMNS))
-    store.sync(_export(spark, folder), on_conflict)
-    return store.read("actions").select("row_id", "external_id", "action", "error")
+    return synced_store(spark, folder, on_conflict).read("actions").select("row_id", "external_id", "action", "error")
 
 
 def approx_distinct_keys(spark: SparkSession, folder: str) -> DataFrame:

@@ -64,6 +64,17 @@ def test_a_cut_off_sync_is_never_seen(spark, monkeypatch):
     assert store.sync(_export(spark, EXPORT), "update") == 2 and len(_held(store)) == 2
 
 
+def test_the_first_sync_may_start_from_a_target_elsewhere(spark):
+    store = TargetStore(spark, scratch_path(spark, "target"))
+    start = _rows(spark, [("a", "old a"), ("c", "old c")])
+    assert store.sync(_export(spark, EXPORT), "update", start) == 1
+    assert _held(store) == [("a", "new a"), ("b", "last b"), ("c", "old c")]
+    assert {r.external_id: r.row_id for r in store.read().collect()} == {"a": 0, "b": 2, "c": None}
+    later = [("d", "new d")]
+    assert store.sync(_export(spark, later), "update", start) == 2  # the store's own version counts now
+    assert _held(store) == [("a", "new a"), ("b", "last b"), ("c", "old c"), ("d", "new d")]
+
+
 def test_an_empty_store_has_no_version(spark):
     with pytest.raises(ValueError, match="holds no version"):
         TargetStore(spark, scratch_path(spark, "target")).read()
