@@ -173,6 +173,8 @@ def encoding_report(csv_lines: DataFrame, jobs: DataFrame) -> DataFrame:
     Lines are stored already decoded. Lines holding characters the declared
     set cannot encode, and lines holding a U+FFFD replacement character left by
     an earlier bad decode, are counted; a byte-order mark on line 1 is noted.
+    For sets outside ``SUPPORTED_ENCODINGS`` nothing is checked and the count of
+    lines that do not fit is null.
     """
     enc = F.upper(F.regexp_replace(F.coalesce(F.col("encoding"), F.lit("utf-8")), "_", "-"))
     cfg = jobs.where(F.col("source_type") == "csv").select("job_id", enc.alias("charset"))
@@ -188,7 +190,7 @@ def encoding_report(csv_lines: DataFrame, jobs: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("lines"),
         F.count_if((F.col("line_no") == 1) & F.col("line").startswith("﻿")).alias("bom_lines"),
         F.count_if(F.col("line").contains("�")).alias("replacement_lines"),
-        F.count_if(~F.coalesce(fits, F.lit(True))).alias("unencodable_lines"),
+        F.when(F.first(supported), F.count_if(~fits)).alias("unencodable_lines"),
     )
 
 

@@ -34,3 +34,13 @@ def test_files_are_decoded_as_declared(spark):
         "unknown": (None, None, "Unknown character set: klingon-8"),
         "not-text": (None, None, "Unknown character set: hex"),
     }
+
+
+def test_lines_that_do_not_fit_their_set(spark):
+    sets = [("latin", "csv", "iso_8859-1"), ("ascii", "csv", "US-ASCII"), ("windows", "csv", "windows-1258"), ("none", "csv", None)]
+    jobs = spark.createDataFrame([(*j, None, None, None, None) for j in sets], JOBS)
+    texts = ["name", "Zoë", "Đỗ", "Zo\ufffd"]
+    lines = [(j, f"{j}/1", n, t) for j, _, _ in sets for n, t in enumerate(texts, 1)]
+    lines = spark.createDataFrame(lines, "job_id string, file_path string, line_no bigint, line string")
+    got = {r.job_id: (r.supported, r.replacement_lines, r.unencodable_lines) for r in C.encoding_report(lines, jobs).collect()}
+    assert got == {"latin": (True, 1, 2), "ascii": (True, 1, 3), "windows": (False, 1, None), "none": (True, 1, 0)}
