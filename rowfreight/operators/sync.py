@@ -140,13 +140,17 @@ def changed_columns(left: str, right: str) -> Column:
 
 def sync_changes(export: DataFrame, previous: DataFrame, key: str = "external_id") -> DataFrame:
     """Export keys that are new or changed against the previous target snapshot."""
-    latest = last_per_key(keyed_export(export, key), key)
+    changes = changed_rows(last_per_key(keyed_export(export, key), key), previous, key)
+    return changes.select(key, "row_id", "change", "changed_columns")
+
+
+def changed_rows(latest: DataFrame, previous: DataFrame, key: str = "external_id") -> DataFrame:
+    """The rows of ``latest`` (one per key) that ``previous`` lacks or holds with other values."""
     df = latest.alias("e").join(previous.alias("t"), F.col(f"e.{key}") == F.col(f"t.{key}"), "left")
     changed = changed_columns("e", "t")
     is_new = F.col(f"t.{key}").isNull()
     out = df.select(
-        F.col(f"e.{key}").alias(key),
-        F.col("e.row_id").alias("row_id"),
+        "e.*",
         F.when(is_new, F.lit("new")).when(F.size(changed) > 0, F.lit("changed")).alias("change"),
         F.when(is_new, F.array().cast("array<string>")).otherwise(changed).alias("changed_columns"),
     )

@@ -20,8 +20,8 @@ VERSIONS = "version int, place string, rule string, export_print bigint, rows bi
 FULL = "full"
 
 
-class TargetStore:
-    """Versions of one target below ``folder``; made when it is not there yet."""
+class Versions:
+    """The numbered versions below ``folder``; made when it is not there yet."""
 
     def __init__(self, spark: SparkSession, folder: str, key: str = "external_id"):
         self.spark, self.folder, self.key = spark, folder.rstrip("/"), key
@@ -34,12 +34,31 @@ class TargetStore:
         named = self.versions() if version is None else self.versions().where(F.col("version") == version)
         return named.orderBy(F.col("version").desc()).first()
 
-    def read(self, part: str = "rows", version: int | None = None) -> DataFrame:
-        """``rows``, ``actions`` or ``counts`` of the current version or of ``version``."""
+    def _found(self, version: int | None = None):
         found = self._version(version)
         if found is None:
             raise ValueError(f"{self.folder} holds no version" + ("" if version is None else f" {version}"))
-        return self.spark.read.parquet(f"{self.folder}/{found.place}/{part}")
+        return found
+
+    def _next(self) -> tuple[int, str]:
+        """The next version's number and its new folder."""
+        last = self._version()
+        number = (last.version if last else 0) + 1
+        return number, f"v{number:06d}-{uuid.uuid4().hex}"
+
+    def _name(self, number: int, place: str, rule: str, export_print: int | None, rows: int, rejected: int) -> int:
+        """Make the version written to ``place`` the current one."""
+        row = self.spark.createDataFrame([(number, place, rule, export_print, rows, rejected, None)], VERSIONS)
+        row.withColumn("written_at", F.current_timestamp()).coalesce(1).write.mode("append").parquet(f"{self.folder}/versions")
+        return number
+
+
+class TargetStore(Versions):
+    """A target whose every version is written whole."""
+
+    def read(self, part: str = "rows", version: int | None = None) -> DataFrame:
+        """``rows``, ``actions`` or ``counts`` of the current version or of ``version``."""
+        return self.spark.read.parquet(f"{self.folder}/{self._found(version).place}/{part}")
 
     def rejects(self, version: int | None = None) -> DataFrame:
         """Export rows that a sync set aside, with the reason."""
@@ -49,9 +68,7 @@ class TargetStore:
         self, rows: DataFrame, actions: DataFrame | None = None, rule: str = FULL, export_print: int | None = None
     ) -> int:
         """Write a new version and make it the current one; returns its number."""
-        last = self._version()
-        number = (last.version if last else 0) + 1
-        place = f"v{number:06d}-{uuid.uuid4().hex}"
+        number, place = self._next()
         path = f"{self.folder}/{place}"
         rows.write.parquet(f"{path}/rows")
         if actions is None:
@@ -62,9 +79,7 @@ class TargetStore:
         counts.write.parquet(f"{path}/counts")
         rejected = self.spark.read.parquet(f"{path}/counts").where("action = 'rejected'").agg(F.sum("rows")).first()[0] or 0
         total = self.spark.read.parquet(f"{path}/rows").count()
-        row = self.spark.createDataFrame([(number, place, rule, export_print, total, rejected, None)], VERSIONS)
-        row.withColumn("written_at", F.current_timestamp()).coalesce(1).write.mode("append").parquet(f"{self.folder}/versions")
-        return number
+        return self._name(number, place, rule, export_print, total, rejected)
 
     def sync(self, export: DataFrame, rule: str, start: DataFrame | None = None) -> int:
         """Apply ``export`` by ``rule`` (full, skip, update or error); returns the current version.

@@ -3,8 +3,7 @@
 Each ``(spark, folder)`` function reads ``contact_export`` and
 ``target_records`` from ``folder``; the logic is :mod:`rowfreight.operators.sync`.
 Every sync writes a new version of the target, with the rejected rows and counts,
-to a :class:`~rowfreight.operators.target_store.TargetStore` below the checkpoint
-folder, and its result is read from there.
+to a store below the checkpoint folder, and its result is read from there.
 """
 
 from __future__ import annotations
@@ -14,6 +13,7 @@ from pyspark.sql import functions as F
 
 from rowfreight import tables
 from rowfreight.operators import sync as S
+from rowfreight.operators.keyed_target import KeyedTarget
 from rowfreight.operators.target_store import TargetStore
 from rowfreight.session import scratch_path
 
@@ -58,12 +58,13 @@ def sync_changes(spark: SparkSession, folder: str) -> DataFrame:
     """Export keys that are new or changed since the previous target snapshot.
 
     The snapshot compared with stays in the store as version 1; version 2 has the
-    changes applied and is what the next run compares with.
+    changes applied and is what the next run compares with. Rows are compared only
+    in the parts of the target whose digest differs from the export's.
     """
-    store = TargetStore(spark, scratch_path(spark, "target"))
-    store.publish(_target(spark, folder).select("external_id", *S.VALUE_COLUMNS))
-    store.sync(_export(spark, folder), "update")
-    return S.sync_changes(_export(spark, folder), store.read(version=1))
+    store = KeyedTarget(spark, scratch_path(spark, "keyed-target"))
+    store.load(_target(spark, folder))
+    store.update(_export(spark, folder))
+    return store.changes()
 
 
 def dedupe_by_key(spark: SparkSession, folder: str) -> DataFrame:
