@@ -50,10 +50,11 @@ class KeyedTarget(Versions):
     def _part(self) -> Column:
         return F.pmod(F.xxhash64(self.key), F.lit(self.parts)).cast("int").alias("part")
 
-    def _write(self, rows: DataFrame, path: str) -> str:
+    def _write(self, rows: DataFrame, path: str, by_part: bool = True) -> str:
         """Write ``rows``, which carry their ``part``, to ``path``; returns the table to read them by."""
         table = f"rows_{uuid.uuid4().hex}"
-        writer = rows.write.format("parquet").partitionBy("part").bucketBy(self.buckets, self.key).sortBy(self.key)
+        writer = rows.write.format("parquet").bucketBy(self.buckets, self.key).sortBy(self.key)
+        writer = writer.partitionBy("part") if by_part else writer
         writer.option("path", path).saveAsTable(table)
         return table
 
@@ -113,7 +114,7 @@ class KeyedTarget(Versions):
     def changes(self, version: int | None = None) -> DataFrame:
         """Keys that the sync behind a version found new or changed, and in which columns."""
         schema = f"`{self.key}` string, row_id bigint, change string, changed_columns array<string>"
-        return self.spark.read.schema(schema).parquet(f"{self.folder}/{self._found(version).place}/changes").drop("part")
+        return self.spark.read.schema(schema).parquet(f"{self.folder}/{self._found(version).place}/changes")
 
     def rejects(self, version: int | None = None) -> DataFrame:
         """Export rows that the sync behind a version set aside."""
@@ -139,7 +140,7 @@ class KeyedTarget(Versions):
         differing = [r.part for r in differing.select("part").collect()]  # at most one row per part
 
         found = self.changed_rows(self.spark.table(staged), old, differing)
-        changed = self._write(found, f"{path}/changes")
+        changed = self._write(found, f"{path}/changes", by_part=False)  # read whole, so in few files
         touched = [r.part for r in self.spark.table(changed).select("part").distinct().collect()]
         written = self._write(self.merged_rows(self.spark.table(changed), old, touched), f"{path}/rows")
         self._publish(number, place, written, known.where(~F.col("part").isin(touched)), "update", rejected)
