@@ -7,12 +7,12 @@ and returns a DataFrame; the parsing itself is :mod:`rowfreight.sources.csv_line
 
 from __future__ import annotations
 
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from rowfreight import tables
 from rowfreight.session import config_side, materialize, utc_day
+from rowfreight.sources.charsets import UNKNOWN_CHARSET, decoded_lines
 from rowfreight.sources.csv_lines import ParsedCsv, csv_settings, parse_csv_lines
 
 MALFORMED = "Malformed row: expected "
@@ -206,46 +206,23 @@ def read_landed_files(spark: SparkSession, path: str, charset: str = "UTF-8", jo
     landed_at, line_no, line), so files in UTF-16 or a legacy set are decoded
     before parsing. Lines are split on line feeds (a trailing carriage return
     stays for the scan to drop), and blank lines are lines. Bytes that the set
-    cannot decode become U+FFFD. Each file is decoded by one task, since a
-    multi-byte encoding cannot be split at arbitrary offsets; files are
-    spread over tasks.
+    cannot decode become U+FFFD.
     """
-
-    raw = spark.read.format("binaryFile").load(path).where("length > 0")
-    return text_lines(
-        raw.select(
-            F.lit(job_id).cast("string").alias("job_id"),
-            F.col("path").alias("file_path"),
-            F.col("modificationTime").alias("landed_at"),
-            decoder()("content", F.lit(charset)).alias("text"),
-        )
+    raw = spark.read.format("binaryFile").load(path).select(
+        F.lit(job_id).cast("string").alias("job_id"),
+        F.col("path").alias("file_path"),
+        F.col("modificationTime").alias("landed_at"),
+        F.lit(charset).alias("charset"),
+        "content",
     )
+    return decoded_lines(raw).where(F.col("line_no").isNotNull()).drop("error")
 
 
-def decoder():
-    """A column function (content, character set) giving a file's text.
-
-    Bytes that the set cannot decode become U+FFFD; an unknown set gives null.
-    """
-
-    def text_of(data: bytes, charset: str) -> str | None:
-        try:
-            return bytes(data).decode(charset.strip(), errors="replace")
-        except (LookupError, ValueError):
-            return None
-
-    @F.pandas_udf("string")
-    def decoded(content: pd.Series, charset: pd.Series) -> pd.Series:
-        return pd.Series([text_of(d, c) for d, c in zip(content, charset)], dtype=object)
-
-    return decoded
-
-
-def text_lines(files: DataFrame) -> DataFrame:
-    """One row per physical line of files (job_id, file_path, landed_at, text), numbered from 1."""
-    text = F.regexp_replace("text", "\n\\z", "")
-    lines = files.select("job_id", "file_path", "landed_at", F.posexplode(F.split(text, "\n", -1)).alias("_at", "line"))
-    return lines.select("job_id", "file_path", "landed_at", (F.col("_at") + 1).cast("long").alias("line_no"), "line")
+def declared_files(landed_files: DataFrame, jobs: DataFrame) -> DataFrame:
+    """Landed files with their ``charset``: their own, else their job's, else UTF-8."""
+    of_jobs = jobs.select("job_id", F.col("encoding").alias("_of_job"))
+    files = landed_files.join(config_side(of_jobs), "job_id", "left")
+    return files.withColumn("charset", F.coalesce("encoding", "_of_job", F.lit("UTF-8"))).drop("_of_job")
 
 
 def decoded_records(landed_files: DataFrame, jobs: DataFrame) -> DataFrame:
@@ -256,12 +233,9 @@ def decoded_records(landed_files: DataFrame, jobs: DataFrame) -> DataFrame:
     that the set cannot decode. A file in an unknown set has one row without a
     record and an ``error``. Empty files have none.
     """
-    declared = jobs.where(F.col("source_type") == "csv").select("job_id", F.col("encoding").alias("_of_job"))
-    files = landed_files.where(F.length("content") > 0).join(config_side(declared), "job_id")
-    files = files.withColumn("charset", F.coalesce("encoding", "_of_job", F.lit("UTF-8")))
-    files = files.select("job_id", "file_path", "landed_at", "charset", decoder()("content", "charset").alias("text"))
-    files = materialize(files, "decoded-files")
-    records = scan_records(parse_csv_lines(text_lines(files.where(F.col("text").isNotNull())), jobs))
+    files = declared_files(landed_files, jobs)
+    lines = materialize(decoded_lines(files), "decoded-lines")
+    records = scan_records(parse_csv_lines(lines.where(F.col("line_no").isNotNull()).drop("error"), jobs))
     cells = F.map_values("fields")
     records = records.join(files.select("file_path", "charset"), "file_path").select(
         "job_id",
@@ -273,12 +247,12 @@ def decoded_records(landed_files: DataFrame, jobs: DataFrame) -> DataFrame:
         F.coalesce(F.exists(cells, lambda v: v.contains("\ufffd")), F.lit(False)).alias("damaged"),
         F.lit(None).cast("string").alias("error"),
     )
-    unknown = files.where(F.col("text").isNull()).select(
+    unknown = lines.where(F.col("error") == UNKNOWN_CHARSET).join(files.select("file_path", "charset"), "file_path").select(
         "job_id", "file_path", "charset", F.concat(F.lit("Unknown character set: "), F.col("charset")).alias("error")
     )
     return records.unionByName(unknown, allowMissingColumns=True)
 
 
 def csv_encoding(spark: SparkSession, folder: str) -> DataFrame:
-    """Records of the landed raw files, decoded in each file's declared character set before parsing."""
-    return decoded_records(tables.read(spark, folder, "landed_files"), tables.read(spark, folder, "jobs"))
+    """Lines of the landed raw files in each file's declared character set, ready for the CSV scan."""
+    return decoded_lines(declared_files(tables.read(spark, folder, "landed_files"), tables.read(spark, folder, "jobs")))
