@@ -113,6 +113,16 @@ def test_nested_values_keep_the_order_of_their_source(spark):
     assert got == {(0, "z"): '{"b":1,"a":"ế"}', (0, "n"): "2.5", (2, "z"): '[{"d":1,"c":[]}]', (2, "e"): ""}
 
 
+def test_values_of_a_large_page_do_not_carry_the_whole_page(spark):
+    jobs = spark.createDataFrame([("auto", "restapi", "none", None, None)], JOBS)
+    # Invented reply of 6 MB: with the page's text in every row, its 20,000 rows would take over 100 GB.
+    body = json.dumps([{"id": i, "tags": [i], "note": "x" * 600} for i in range(10_000)])
+    pages = spark.createDataFrame([_page(1, "auto", "a1", 1, body)], PAGES)
+    values = R.value_texts(R.unwrapped_pages(pages, jobs)).where("key_name <> 'note'")
+    got = values.agg(F.count("text"), F.sum(F.get_json_object("text", "$[0]").cast("long"))).first()
+    assert tuple(got) == (20_000, sum(range(10_000)))
+
+
 def test_pages_of_a_long_chain_stay_spread(spark):
     _, jobs = _frames(spark)
     rows = [_page(i, "off", "long", i, {"data": {"items": _objs(0, 2)}}, offset=2 * i) for i in range(64)]
