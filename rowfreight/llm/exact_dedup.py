@@ -6,11 +6,13 @@ until a group is a single document or its texts have ended. Two texts that
 stay together to the end are equal byte for byte; no digest is involved.
 
 Only documents that share their length and head with another one go past the
-first split, so later splits move little text. Which heads are shared is noted
-in a bitmap of fixed size; a document that it lets through by mistake is found
-to be alone at the next split. Group sizes are counted with
-partial aggregates and stored, so that the joins that hand a group's number
-back to its rows deal both sides anew and Spark can split a hot group.
+first split, so later splits move little text. The first run of bytes is long,
+since the more documents there are, the more differ only after a short head of
+the same length. Which heads are shared is noted in a bitmap of fixed size; a
+document that it lets through by mistake is found to be alone at the next split.
+Group sizes are counted with partial aggregates and stored, so that the joins
+that hand a group's number back to its rows deal both sides anew and Spark can
+split a hot group.
 """
 
 from __future__ import annotations
@@ -23,7 +25,7 @@ from pyspark.sql import functions as F
 from rowfreight.llm.bitmaps import number_set, with_membership
 from rowfreight.session import materialize
 
-FIRST_BYTES = 32
+FIRST_BYTES = 512
 GROWTH = 16
 
 
@@ -50,7 +52,15 @@ def _marked(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
     settled, at, width = [], 0, FIRST_BYTES
     while longest is not None:
         keys = ["group", "size", "digit"]
-        state = state.withColumn("digit", F.substring("rest", 1, width))
+        # What follows the digit travels apart from it, so that no byte is moved twice.
+        state = state.select(
+            "row",
+            "size",
+            "group",
+            "id",
+            F.substring("rest", 1, width).alias("digit"),
+            F.when(F.col("size") > at + width, F.expr(f"substring(rest, {width + 1})")).alias("rest"),
+        )
         groups = (
             state.groupBy(*keys).agg(F.count(F.lit(1)).alias("n"), F.min("row").alias("next")).where("n > 1")
         )
@@ -61,7 +71,7 @@ def _marked(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
             "size",
             "id",
             F.col("next").alias("group"),
-            F.when(F.col("size") > at, F.expr(f"substring(rest, {width + 1})")).alias("rest"),
+            "rest",
         )
         split = materialize(split, "radix")
         settled.append(split.where(F.col("size") <= at).select("row", "id", "group"))
