@@ -26,6 +26,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rowfreight.llm.tokens import encoder
+from rowfreight.llm.workers import frugal
 from rowfreight.operators.ordinals import exclusive_prefix_sums
 from rowfreight.session import config_side, materialize, scratch_path, ship_package
 
@@ -169,7 +170,7 @@ def write_token_files(
     ship_package(spark)
     path = path or scratch_path(spark, "token-files")
     ordered = rows.repartitionByRange(parts, *order).sortWithinPartitions(*order)
-    ordered.mapInArrow(encode, SEGMENT).write.option("compression", "none").parquet(path)
+    ordered.mapInArrow(frugal(encode), SEGMENT).write.option("compression", "none").parquet(path)
     return spark.read.parquet(path)
 
 
@@ -204,5 +205,5 @@ def read_documents(segments: DataFrame) -> DataFrame:
     starts = materialize(starts.select("part", "segment", "base"), "segment-starts")
     placed = segments.join(config_side(starts), ["part", "segment"])
     return placed.select("payload", "doc_ids", "doc_lengths", "base").mapInArrow(
-        decode, "doc_id long, start long, n_tokens long, ids binary"
+        frugal(decode), "doc_id long, start long, n_tokens long, ids binary"
     )
