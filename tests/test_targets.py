@@ -1,7 +1,9 @@
 """Targets of incremental jobs, merged records and field profiles, against plain Python and hand-written rows."""
 
-import pytest
+import json
 
+import pytest
+from pyspark.sql import functions as F
 from rowfreight import tables
 from rowfreight.plans import profiling
 from rowfreight.plans import targets as T
@@ -65,3 +67,17 @@ def test_field_profile_counts_presence_fill_and_distinct_values(spark):
     maps = spark.createDataFrame([("a", "Email"), ("a", "Email"), ("b", "email")], "job_id string, source_field string")
     got = {tuple(r) for r in profiling.field_profile(values, records, maps).collect()}
     assert got == {("a", "Email", 6, 4, 3, 2, 3, True), ("a", "email", 6, 1, 0, 0, None, False)}
+
+
+def test_a_large_page_is_profiled_field_by_field(spark, small, tmp_path):
+    for name in ("jobs", "field_maps", "csv_lines"):
+        spark.read.parquet(f"{small}/{name}.parquet").write.parquet(f"{tmp_path}/{name}.parquet")
+    # Made-up reply of 6 MB: with the page's text in every row, its rows would take over 100 GB.
+    body = json.dumps([{"id": i, "tags": [i % 7], "note": "x" * 600} for i in range(10_000)])
+    reply = {"job_id": F.lit("j-api-accounts-auto"), "http_status": F.lit(200), "body": F.lit(body)}
+    page = spark.read.parquet(f"{small}/api_pages.parquet").limit(1).withColumns(reply)
+    page.write.parquet(f"{tmp_path}/api_pages.parquet")
+    found = profiling.profile_source_fields(spark, str(tmp_path)).where("job_id = 'j-api-accounts-auto'")
+    got = {r.field_name: (r.records, r.present, r.filled, r.distinct_values, r.max_chars) for r in found.collect()}
+    n = 10_000
+    assert got == {"id": (n, n, n, n, 4), "tags": (n, n, n, 7, 3), "note": (n, n, n, 1, 600)}
