@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rowfreight.llm.tokens import encoder
+from rowfreight.llm.workers import frugal
 from rowfreight.session import ship_package
 
 
@@ -125,7 +126,7 @@ def pack_documents(
         yield from out.to_batches(max_chunksize=1000)
 
     ship_package(docs.sparkSession)
-    encoded = dealt.mapInArrow(encode, "doc_id long, `group` int, ids binary")
+    encoded = dealt.mapInArrow(frugal(encode), "doc_id long, `group` int, ids binary")
     return encoded.repartitionById(groups, F.col("group")).mapInArrow(
-        pack, "doc_id long, piece int, start long, length long, ids binary, sequence_id long, offset long"
+        frugal(pack), "doc_id long, piece int, start long, length long, ids binary, sequence_id long, offset long"
     )
